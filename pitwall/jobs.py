@@ -15,9 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans import analytics, catalogue, presentation, reports
+from pitwall.functions.columns import position_score
+from pitwall.operators import history, merge, tables
+from pitwall.plans import analytics, catalogue, ingest, presentation, quality, reports
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
+from pitwall.sources.datasets import DIMENSIONS, FACTS, RACE_BLOCK
+from pitwall.sources.raw import drop_dates, first_drop, landed_drop, last_drop
 
 
 def _drops(spark: SparkSession, landing: str) -> Drops:
@@ -246,3 +250,236 @@ def constructor_reliability(spark: SparkSession, landing: str) -> DataFrame:
 def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
     d = _drops(spark, landing)
     return analytics.teammate_head_to_head(d.stored("results"), d.latest("races"))
+
+
+# ---------------------------------------------------------------------------
+# Loading drops into the processed layer
+
+
+def _ingest_dimension_job(
+    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None
+) -> DataFrame:
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    raw = d.raw(name)
+    file_date = file_date or first_drop(raw)
+    ingest.ingest_dimension(spark, landed_drop(raw, name, file_date), name, lake.processed(name), data_source)
+    return ingest.read_processed(spark, lake, name)
+
+
+def _ingest_fact_job(
+    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None
+) -> DataFrame:
+    """The processed fact table after every drop up to ``file_date`` (default: the latest).
+
+    The drops before ``file_date`` are loaded in one backfill pass, which
+    leaves the same rows as upserting them one by one; ``file_date`` itself
+    is then upserted incrementally, rewriting only the partitions it touches.
+    """
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    raw = d.raw(name)
+    file_date = file_date or last_drop(raw)
+    path = lake.processed(name)
+    earlier = raw.where(F.col("file_date") < file_date)
+    if not earlier.isEmpty():
+        tables.overwrite(
+            ingest.shape(name, ingest.backfill(name, earlier), data_source), path, RACE_BLOCK
+        )
+    ingest.ingest_fact(spark, landed_drop(raw, name, file_date), name, path, data_source)
+    return ingest.read_processed(spark, lake, name)
+
+
+def ingest_circuits(spark: SparkSession, landing: str, file_date: str | None = None,
+                    data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "circuits", file_date, data_source, lake)
+
+
+def ingest_races(spark: SparkSession, landing: str, file_date: str | None = None,
+                 data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "races", file_date, data_source, lake)
+
+
+def ingest_constructors(spark: SparkSession, landing: str, file_date: str | None = None,
+                        data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "constructors", file_date, data_source, lake)
+
+
+def ingest_drivers(spark: SparkSession, landing: str, file_date: str | None = None,
+                   data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "drivers", file_date, data_source, lake)
+
+
+def ingest_results(spark: SparkSession, landing: str, file_date: str | None = None,
+                   data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "results", file_date, data_source, lake)
+
+
+def ingest_pit_stops(spark: SparkSession, landing: str, file_date: str | None = None,
+                     data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "pit_stops", file_date, data_source, lake)
+
+
+def ingest_lap_times(spark: SparkSession, landing: str, file_date: str | None = None,
+                     data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "lap_times", file_date, data_source, lake)
+
+
+def ingest_qualifying(spark: SparkSession, landing: str, file_date: str | None = None,
+                      data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "qualifying", file_date, data_source, lake)
+
+
+def load_cutover(spark: SparkSession, landing: str, file_date: str | None = None,
+                 data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    if file_date is None:
+        file_date = min(first_drop(d.raw(n)) for n in DIMENSIONS)
+    return ingest.load_cutover(spark, d.frames, file_date, lake, data_source)
+
+
+def load_backfill(spark: SparkSession, landing: str, data_source: str = "",
+                  lake: Lake | None = None) -> DataFrame:
+    d = _drops(spark, landing)
+    return ingest.load_backfill(spark, d.frames, lake or new_lake(spark), data_source)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def validate_fact_rows(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Counts of fact rows set aside, by table, drop and reason; the rows go to a quarantine table."""
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    path = lake.control("quarantine")
+    for name in FACTS:
+        rejects = quality.fact_rejects(name, d.raw(name), d.raw("races"), d.raw("drivers"))
+        (
+            rejects.where(F.col("reason").isNotNull())
+            .write.mode("overwrite")
+            .partitionBy("table_name")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(path)
+        )
+    return quality.reject_counts(spark.read.parquet(path))
+
+
+def late_arrivals(spark: SparkSession, landing: str) -> DataFrame:
+    return quality.late_arrivals(_drops(spark, landing).frames)
+
+
+def drop_merge_counts(spark: SparkSession, landing: str) -> DataFrame:
+    return quality.drop_merge_counts(_drops(spark, landing).raw("results"))
+
+
+# ---------------------------------------------------------------------------
+# Row-level changes and history
+
+
+def merge_driver_snapshots(spark: SparkSession, landing: str) -> DataFrame:
+    """Every drivers snapshot merged in date order into an audited table (dates as stamps)."""
+    d = _drops(spark, landing)
+    raw = d.raw("drivers")
+    batch_cols = F.struct(
+        F.col("driverId").alias("driver_id"), "dob",
+        F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"),
+    )
+    target = spark.createDataFrame([], MERGE_TARGET_SCHEMA)
+    batches = [
+        (raw.where(F.col("file_date") == day).select(batch_cols.alias("b")).select("b.*"),
+         F.lit(day).cast("date"))
+        for day in drop_dates(raw)
+    ]
+    return merge.merge_sequence(
+        target, batches, ["driver_id"], ["dob", "forename", "surname"],
+        ["driver_id", "dob", "forename", "surname"],
+    )
+
+
+MERGE_TARGET_SCHEMA = (
+    "driver_id BIGINT, dob DATE, forename STRING, surname STRING, created_date DATE, updated_date DATE"
+)
+
+
+def merge_mapped_columns(spark: SparkSession, landing: str) -> DataFrame:
+    """The latest drivers snapshot merged into the earliest, updating only number and nationality."""
+    d = _drops(spark, landing)
+    cols = ["driver_id", "driver_ref", "name", "number", "nationality"]
+    target = d.earliest("drivers").select(*cols)
+    source = d.latest("drivers").select(*cols)
+    return merge.merge_columns(
+        target, source, ["driver_id"],
+        update={"number": merge.src("number"), "nationality": merge.src("nationality")},
+        insert={"driver_id": merge.src("driver_id"), "driver_ref": merge.src("driver_ref")},
+    )
+
+
+def _stored_results(spark: SparkSession, d: Drops, lake: Lake) -> str:
+    path = lake.processed("results")
+    rows = ingest.shape("results", ingest.backfill("results", d.raw("results")))
+    tables.overwrite(rows, path, RACE_BLOCK)
+    return path
+
+
+def update_points_where(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Stored results rescored in place: ``points = 11 - position`` where ``position <= 10``."""
+    d = _drops(spark, landing)
+    path = _stored_results(spark, d, lake or new_lake(spark))
+    pos = F.col("position")
+    tables.update_partitioned(
+        spark, path, pos <= 10, {"points": position_score(pos).cast("float")}, RACE_BLOCK
+    )
+    return spark.read.parquet(path).select("result_id", "race_id", "position", "points")
+
+
+def delete_results_where(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Stored results without those classified outside the top ten (unclassified rows stay)."""
+    d = _drops(spark, landing)
+    path = _stored_results(spark, d, lake or new_lake(spark))
+    tables.delete_partitioned(spark, path, F.col("position") > 10, RACE_BLOCK)
+    return spark.read.parquet(path).select("result_id", "race_id", "position", "points")
+
+
+HISTORY_KEYS = ["constructor_id"]
+HISTORY_VALUES = ["constructor_ref", "name", "nationality"]
+
+
+def constructor_changes(d: Drops) -> DataFrame:
+    """The change table of the constructors snapshots, computed in one pass."""
+    snaps = d.raw("constructors").select(
+        F.col("constructorId").alias("constructor_id"),
+        F.col("constructorRef").alias("constructor_ref"),
+        "name", "nationality", "file_date",
+    )
+    return history.changes_from_snapshots(snaps, HISTORY_KEYS, HISTORY_VALUES)
+
+
+def history_record(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Append each constructors snapshot, in date order, to a change table as a new version."""
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    path = lake.control("constructors_history")
+    raw = d.raw("constructors")
+    for day in drop_dates(raw):
+        snapshot = d.snapshot("constructors", day).select(*HISTORY_KEYS, *HISTORY_VALUES)
+        history.append_snapshot(spark, path, snapshot, HISTORY_KEYS, HISTORY_VALUES, day)
+    return spark.read.parquet(path).select(
+        *HISTORY_KEYS, *HISTORY_VALUES, F.col("version").cast("int").alias("version"),
+        "changed_at", "operation",
+    )
+
+
+def history_summary(spark: SparkSession, landing: str) -> DataFrame:
+    return history.summary(constructor_changes(_drops(spark, landing)))
+
+
+def as_of_version(spark: SparkSession, landing: str, version: int = 1) -> DataFrame:
+    changes = constructor_changes(_drops(spark, landing))
+    return history.as_of_version(changes, HISTORY_KEYS, version).select(*HISTORY_KEYS, *HISTORY_VALUES)
+
+
+def as_of_timestamp(spark: SparkSession, landing: str, at: str = "2024-06-30") -> DataFrame:
+    changes = constructor_changes(_drops(spark, landing))
+    return history.as_of_time(changes, HISTORY_KEYS, at).select(*HISTORY_KEYS, *HISTORY_VALUES)

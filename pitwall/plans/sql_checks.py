@@ -415,3 +415,186 @@ SELECT race_year, constructor_id, driver_a, driver_b, count(*) AS races,
        CAST(sum(a_won) AS BIGINT) AS a_ahead, CAST(sum(b_won) AS BIGINT) AS b_ahead
 FROM per_race GROUP BY race_year, constructor_id, driver_a, driver_b
 """
+
+LOAD_CUTOVER_SQL = """
+WITH first_drop AS (
+  SELECT min(file_date) AS d FROM (
+    SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races
+    UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers)
+)
+SELECT 'circuits' AS table_name, count(*) AS row_count FROM circuits WHERE file_date = (SELECT d FROM first_drop)
+UNION ALL SELECT 'races', count(*) FROM races WHERE file_date = (SELECT d FROM first_drop)
+UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE file_date = (SELECT d FROM first_drop)
+UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE file_date = (SELECT d FROM first_drop)
+"""
+
+LOAD_BACKFILL_SQL = _PRELUDE + """
+SELECT 'results' AS table_name, count(*) AS row_count FROM res
+UNION ALL SELECT 'pit_stops', count(*) FROM stops
+UNION ALL SELECT 'lap_times', count(*) FROM laps
+UNION ALL SELECT 'qualifying', count(*) FROM quali
+"""
+
+_FACT_COLUMNS = {
+    "results": (
+        "resultId, raceId, driverId, constructorId, number, grid, position, positionText, "
+        "positionOrder, points, laps, time, milliseconds, fastestLap, rank, fastestLapTime, "
+        "fastestLapSpeed, statusId, file_date"
+    ),
+    "qualifying": "qualifyId, raceId, driverId, constructorId, number, position, q1, q2, q3, file_date",
+    "pit_stops": "raceId, driverId, stop, lap, time, duration, milliseconds, file_date",
+    "lap_times": "raceId, driverId, lap, position, time, milliseconds, file_date",
+}
+_FACT_KEYS = {
+    "results": ("resultId", "raceId", "driverId"),
+    "qualifying": ("qualifyId", "raceId", "driverId"),
+    "pit_stops": ("raceId", "driverId", "stop"),
+    "lap_times": ("raceId", "driverId", "lap"),
+}
+
+
+def _rejects(name: str) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in _FACT_KEYS[name])
+    return f"""
+SELECT '{name}' AS table_name, file_date,
+  CASE WHEN {null_key} THEN 'null_key'
+       WHEN NOT EXISTS (SELECT 1 FROM races x WHERE x.raceId = f.raceId) THEN 'unknown_race'
+       WHEN NOT EXISTS (SELECT 1 FROM drivers x WHERE x.driverId = f.driverId) THEN 'unknown_driver'
+       WHEN row_number() OVER (PARTITION BY {_FACT_COLUMNS[name]}) > 1 THEN 'repeated_row'
+  END AS reason
+FROM {name} f
+"""
+
+
+VALIDATE_FACT_ROWS_SQL = (
+    "SELECT table_name, file_date, reason, count(*) AS row_count FROM ("
+    + " UNION ALL ".join(_rejects(n) for n in ("results", "qualifying", "pit_stops", "lap_times"))
+    + ") WHERE reason IS NOT NULL GROUP BY table_name, file_date, reason"
+)
+
+
+def _late(name: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, file_date, count(*) AS late_rows, count(DISTINCT raceId) AS late_races
+FROM (SELECT DISTINCT * FROM {name}) r
+WHERE file_date > (SELECT min(file_date) FROM {name} x WHERE x.raceId = r.raceId)
+GROUP BY file_date
+"""
+
+
+LATE_ARRIVALS_SQL = " UNION ALL ".join(
+    _late(n) for n in ("results", "qualifying", "pit_stops", "lap_times")
+)
+
+DROP_MERGE_COUNTS_SQL = """
+WITH d AS (
+  SELECT * FROM results
+  QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1
+),
+m AS (SELECT file_date, file_date = min(file_date) OVER (PARTITION BY resultId, raceId) AS is_new FROM d)
+SELECT file_date, count(*) AS source_rows, count(CASE WHEN is_new THEN 1 END) AS inserted,
+       count(CASE WHEN NOT is_new THEN 1 END) AS replaced
+FROM m GROUP BY file_date
+"""
+
+MERGE_DRIVER_SNAPSHOTS_SQL = """
+WITH s AS (
+  SELECT driverId AS driver_id, dob, name.forename AS forename, name.surname AS surname, file_date,
+         min(file_date) OVER (PARTITION BY driverId) AS first_date,
+         count(*) OVER (PARTITION BY driverId) AS n
+  FROM drivers
+)
+SELECT driver_id, dob, forename, surname, CAST(first_date AS DATE) AS created_date,
+       CASE WHEN n > 1 THEN CAST(file_date AS DATE) END AS updated_date
+FROM s
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY file_date DESC) = 1
+"""
+
+MERGE_MAPPED_COLUMNS_SQL = """
+WITH t AS (
+  SELECT driverId AS driver_id, driverRef AS driver_ref, name.forename || ' ' || name.surname AS name,
+         number, nationality
+  FROM drivers WHERE file_date = (SELECT min(file_date) FROM drivers)
+),
+s AS (
+  SELECT driverId AS driver_id, driverRef AS driver_ref, number, nationality
+  FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)
+)
+SELECT coalesce(t.driver_id, s.driver_id) AS driver_id,
+       CASE WHEN t.driver_id IS NOT NULL THEN t.driver_ref ELSE s.driver_ref END AS driver_ref,
+       t.name AS name,
+       CASE WHEN t.driver_id IS NOT NULL AND s.driver_id IS NOT NULL THEN s.number
+            WHEN t.driver_id IS NOT NULL THEN t.number END AS number,
+       CASE WHEN t.driver_id IS NOT NULL AND s.driver_id IS NOT NULL THEN s.nationality
+            WHEN t.driver_id IS NOT NULL THEN t.nationality END AS nationality
+FROM t FULL OUTER JOIN s ON t.driver_id = s.driver_id
+"""
+
+UPDATE_POINTS_WHERE_SQL = _PRELUDE + """
+SELECT resultId AS result_id, raceId AS race_id, position,
+       CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
+FROM res
+"""
+
+DELETE_RESULTS_WHERE_SQL = _PRELUDE + """
+SELECT resultId AS result_id, raceId AS race_id, position, points
+FROM res WHERE NOT coalesce(position > 10, false)
+"""
+
+# Change history by comparing each constructors snapshot with the one before it.
+_HISTORY = """
+WITH dates AS (
+  SELECT snap, row_number() OVER (ORDER BY snap) AS idx, count(*) OVER () AS last_idx
+  FROM (SELECT DISTINCT file_date AS snap FROM constructors)
+),
+s AS (
+  SELECT c.constructorId AS id, c.constructorRef AS ref, c.name, c.nationality, d.idx, d.last_idx
+  FROM constructors c JOIN dates d ON c.file_date = d.snap
+),
+o AS (SELECT id, ref, name, nationality, idx + 1 AS idx, last_idx FROM s),
+pairs AS (
+  SELECT coalesce(n.id, o.id) AS constructor_id,
+         CASE WHEN n.id IS NULL THEN o.ref ELSE n.ref END AS constructor_ref,
+         CASE WHEN n.id IS NULL THEN o.name ELSE n.name END AS name,
+         CASE WHEN n.id IS NULL THEN o.nationality ELSE n.nationality END AS nationality,
+         coalesce(n.idx, o.idx) AS at_idx, coalesce(n.last_idx, o.last_idx) AS last_idx,
+         CASE WHEN o.id IS NULL THEN 'insert'
+              WHEN n.id IS NULL THEN 'delete'
+              WHEN o.ref IS DISTINCT FROM n.ref OR o.name IS DISTINCT FROM n.name
+                   OR o.nationality IS DISTINCT FROM n.nationality THEN 'update'
+         END AS operation
+  FROM s n FULL OUTER JOIN o ON n.id = o.id AND n.idx = o.idx
+),
+chg AS (SELECT * FROM pairs WHERE operation IS NOT NULL AND at_idx <= last_idx),
+ver AS (
+  SELECT at_idx, CAST(row_number() OVER (ORDER BY at_idx) - 1 AS INTEGER) AS version
+  FROM (SELECT DISTINCT at_idx FROM chg)
+),
+hist AS (
+  SELECT c.constructor_id, c.constructor_ref, c.name, c.nationality, v.version,
+         CAST(d.snap AS DATE) AS changed_at, c.operation
+  FROM chg c JOIN ver v USING (at_idx) JOIN dates d ON d.idx = c.at_idx
+)
+"""
+
+HISTORY_RECORD_SQL = _HISTORY + "SELECT * FROM hist"
+
+HISTORY_SUMMARY_SQL = _HISTORY + """
+SELECT version, changed_at, count(CASE WHEN operation = 'insert' THEN 1 END) AS inserted,
+       count(CASE WHEN operation = 'update' THEN 1 END) AS updated,
+       count(CASE WHEN operation = 'delete' THEN 1 END) AS deleted
+FROM hist GROUP BY version, changed_at
+"""
+
+
+def _as_of(condition: str) -> str:
+    return _HISTORY + f"""
+SELECT constructor_id, constructor_ref, name, nationality FROM (
+  SELECT * FROM hist WHERE {condition}
+  QUALIFY row_number() OVER (PARTITION BY constructor_id ORDER BY version DESC) = 1
+) WHERE operation <> 'delete'
+"""
+
+
+AS_OF_VERSION_SQL = _as_of("version <= 1")
+AS_OF_TIMESTAMP_SQL = _as_of("changed_at <= DATE '2024-06-30'")
