@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators import history, merge, tables
-from pitwall.plans import analytics, catalogue, ingest, presentation, quality, reports
+from pitwall.plans import analytics, catalogue, ingest, pipeline, presentation, quality, reports
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
-from pitwall.sources.datasets import DIMENSIONS, FACTS, RACE_BLOCK
-from pitwall.sources.raw import drop_dates, first_drop, landed_drop, last_drop
+from pitwall.sources import catalog
+from pitwall.sources.datasets import DATASETS, DIMENSIONS, FACTS, RACE_BLOCK
+from pitwall.sources.raw import drop_dates, drop_path, first_drop, landed_drop, last_drop, read_inferred
 
 
 def _drops(spark: SparkSession, landing: str) -> Drops:
@@ -483,3 +484,125 @@ def as_of_version(spark: SparkSession, landing: str, version: int = 1) -> DataFr
 def as_of_timestamp(spark: SparkSession, landing: str, at: str = "2024-06-30") -> DataFrame:
     changes = constructor_changes(_drops(spark, landing))
     return history.as_of_time(changes, HISTORY_KEYS, at).select(*HISTORY_KEYS, *HISTORY_VALUES)
+
+
+# ---------------------------------------------------------------------------
+# The incremental pipeline
+
+
+def run_drops(spark: SparkSession, landing: str, data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    """Process every drop in date order, resuming after the last completed one; returns the run log."""
+    return pipeline.run_drops(spark, _drops(spark, landing), lake or new_lake(spark), data_source)
+
+
+def rebuild_layers(spark: SparkSession, landing: str, data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    """Reload both layers from all drops; returns the row count of every managed table."""
+    return pipeline.rebuild_layers(spark, _drops(spark, landing), lake or new_lake(spark), data_source)
+
+
+def presentation_refresh(
+    spark: SparkSession, landing: str, file_date: str | None = None, data_source: str = "",
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Apply one drop (default: the latest drop with results) to tables reflecting all earlier drops."""
+    d = _drops(spark, landing)
+    day = file_date or last_drop(d.raw("results"))
+    return pipeline.refresh_one_drop(spark, d, lake or new_lake(spark), day, data_source)
+
+
+# ---------------------------------------------------------------------------
+# Stored tables and views in the catalog
+
+
+def new_database(spark: SparkSession, lake: Lake | None = None) -> tuple[str, Lake]:
+    """A fresh database whose managed tables live in a lake folder."""
+    lake = lake or new_lake(spark)
+    name = f"pitwall_{uuid.uuid4().hex[:16]}"
+    catalog.create_database(spark, name, lake.layer("catalog"))
+    return name, lake
+
+
+def store_query_as_table(
+    spark: SparkSession, landing: str, year: int = 2020, table: str | None = None
+) -> DataFrame:
+    """One season's race results stored as a new managed table, read back through its name."""
+    db, _ = new_database(spark)
+    table = table or f"{db}.race_results_{int(year)}"
+    rows = race_results_of(_drops(spark, landing)).where(F.col("race_year") == year)
+    return catalog.create_table_as(rows, table)
+
+
+INSERT_TARGET_SCHEMA = "team STRING, race_year INT, total_points DOUBLE"
+
+
+def insert_by_name(spark: SparkSession, landing: str, year: int = 2020, table: str | None = None) -> DataFrame:
+    """Team standings of a season appended by column name to a typed table created if missing."""
+    db, _ = new_database(spark)
+    table = table or f"{db}.team_points"
+    catalog.create_typed_table(spark, table, INSERT_TARGET_SCHEMA)
+    standings = presentation.constructor_standings(race_results_of(_drops(spark, landing)))
+    rows = standings.where(F.col("race_year") == year).select("race_year", "team", "total_points")
+    catalog.insert_by_name(spark, table, rows)
+    return spark.table(table)
+
+
+def register_external_table(
+    spark: SparkSession, landing: str, year: int = 2020, folder: str | None = None, table: str | None = None
+) -> DataFrame:
+    """One season's race results written to a folder and registered as an external table."""
+    db, lake = new_database(spark)
+    folder = folder or lake.layer(f"external/race_results_{int(year)}")
+    table = table or f"{db}.race_results_{int(year)}"
+    rows = race_results_of(_drops(spark, landing)).where(F.col("race_year") == year).select(
+        "race_id", "race_year", "race_name", "driver_name", "team", "points", "position"
+    )
+    return catalog.write_external(rows, table, folder)
+
+
+def session_views(spark: SparkSession, landing: str) -> DataFrame:
+    """Race results named as a session view, an application view and a catalog view.
+
+    Returns, per view, its scope, name and the row count read through it with SQL.
+    """
+    db, _ = new_database(spark)
+    rr = race_results_of(_drops(spark, landing))
+    stored = catalog.create_table_as(rr, f"{db}.race_results")
+    catalog.name_views(stored, "v_race_results", "gv_race_results")
+    catalog.create_permanent_view(
+        spark, f"{db}.pv_race_results",
+        f"SELECT race_year, race_name, driver_name, team, points, position FROM {db}.race_results",
+    )
+    return spark.sql(
+        f"""
+        SELECT 'session' AS scope, 'v_race_results' AS view_name, count(*) AS row_count FROM v_race_results
+        UNION ALL
+        SELECT 'application', 'global_temp.gv_race_results', count(*) FROM global_temp.gv_race_results
+        UNION ALL
+        SELECT 'catalog', '{db}.pv_race_results', count(*) FROM {db}.pv_race_results
+        """
+    )
+
+
+# ---------------------------------------------------------------------------
+# Raw drop files
+
+
+def raw_tables(spark: SparkSession, raw_root: str, file_date: str) -> DataFrame:
+    """One drop's source files exposed as SQL tables with declared schemas; rows per table.
+
+    Nothing is copied: each table reads the drop's files when queried.
+    """
+    db, _ = new_database(spark)
+    names = catalog.register_raw_tables(spark, db, raw_root, file_date, list(DATASETS))
+    parts = [
+        spark.sql(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {db}.{n}") for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def results_inferred(spark: SparkSession, raw_root: str, file_date: str) -> DataFrame:
+    """A drop's results file read without a declared schema: Spark infers the types."""
+    return read_inferred(spark, drop_path(raw_root, "results", file_date))

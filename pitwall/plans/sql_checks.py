@@ -598,3 +598,13 @@ SELECT constructor_id, constructor_ref, name, nationality FROM (
 
 AS_OF_VERSION_SQL = _as_of("version <= 1")
 AS_OF_TIMESTAMP_SQL = _as_of("changed_at <= DATE '2024-06-30'")
+
+INSERT_BY_NAME_SQL = _PRELUDE + """
+SELECT team, race_year, sum(CAST(points AS DOUBLE)) AS total_points
+FROM rr WHERE race_year = 2020 GROUP BY race_year, team
+"""
+
+REGISTER_EXTERNAL_TABLE_SQL = _PRELUDE + """
+SELECT race_id, race_year, race_name, driver_name, team, points, position
+FROM rr WHERE race_year = 2020
+"""

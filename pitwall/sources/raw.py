@@ -118,3 +118,9 @@ def last_drop(raw: DataFrame) -> str:
     if value is None:
         raise MissingDropError("no drops")
     return value
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """JSON lines read without a declared schema: Spark samples the files to infer types
+    (ids become ``bigint``, dates stay ``string``).  Costs an extra pass over the input."""
+    return spark.read.json(path)
