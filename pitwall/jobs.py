@@ -21,6 +21,7 @@ from pitwall.plans import analytics, catalogue, ingest, pipeline, presentation,
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
 from pitwall.sources import catalog
+from pitwall.streaming import drops as streams
 from pitwall.sources.datasets import DATASETS, DIMENSIONS, FACTS, RACE_BLOCK
 from pitwall.sources.raw import drop_dates, drop_path, first_drop, landed_drop, last_drop, read_inferred
 
@@ -606,3 +607,40 @@ def raw_tables(spark: SparkSession, raw_root: str, file_date: str) -> DataFrame:
 def results_inferred(spark: SparkSession, raw_root: str, file_date: str) -> DataFrame:
     """A drop's results file read without a declared schema: Spark infers the types."""
     return read_inferred(spark, drop_path(raw_root, "results", file_date))
+
+
+# ---------------------------------------------------------------------------
+# Streams of drops
+
+
+def lap_times_stream(spark: SparkSession, landing: str, arrivals: str, lake: Lake | None = None) -> DataFrame:
+    """The lap_times table kept current from lap-time drops arriving in ``arrivals``."""
+    lake = lake or new_lake(spark)
+    return streams.lap_times_upsert(
+        spark, arrivals, lake.processed("lap_times_stream"), lake.control("checkpoints/lap_times")
+    )
+
+
+def running_order_stream(spark: SparkSession, landing: str, arrivals: str, lake: Lake | None = None) -> DataFrame:
+    lake = lake or new_lake(spark)
+    return streams.running_order(
+        spark, arrivals, lake.presentation("running_order"), lake.control("checkpoints/running_order")
+    )
+
+
+def long_pit_stops_stream(spark: SparkSession, landing: str, arrivals: str, lake: Lake | None = None) -> DataFrame:
+    lake = lake or new_lake(spark)
+    return streams.long_pit_stops(
+        spark, arrivals, lake.presentation("pit_stop_alerts"), lake.control("checkpoints/pit_stop_alerts")
+    )
+
+
+def season_standings_stream(spark: SparkSession, landing: str, arrivals: str, lake: Lake | None = None) -> DataFrame:
+    """Driver standings kept current from result drops in ``arrivals``; dimensions from ``landing``."""
+    lake = lake or new_lake(spark)
+    d = _drops(spark, landing)
+    return streams.season_standings(
+        spark, arrivals, lake.processed("results_arrived"), lake.presentation("driver_standings_stream"),
+        lake.control("checkpoints/standings"),
+        d.latest("races"), d.latest("circuits"), d.latest("drivers"), d.latest("constructors"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 # Shared building blocks: the stored facts after all drops and the latest
 # processed dimension snapshots.
-_PRELUDE = r"""
+PRELUDE = r"""
 WITH
 res_drop AS (
   SELECT * FROM results
@@ -100,9 +100,9 @@ dstand AS (
 )
 """
 
-DRIVER_STANDINGS_SQL = _PRELUDE + "SELECT * FROM dstand"
+DRIVER_STANDINGS_SQL = PRELUDE + "SELECT * FROM dstand"
 
-CONSTRUCTOR_STANDINGS_SQL = _PRELUDE + """
+CONSTRUCTOR_STANDINGS_SQL = PRELUDE + """
 SELECT race_year, team, sum(CAST(points AS DOUBLE)) AS total_points,
        count(CASE WHEN position = 1 THEN 1 END) AS wins,
        CAST(rank() OVER (PARTITION BY race_year
@@ -111,7 +111,7 @@ SELECT race_year, team, sum(CAST(points AS DOUBLE)) AS total_points,
 FROM rr GROUP BY race_year, team
 """
 
-DRIVER_STANDINGS_BATCH_SQL = _PRELUDE + """,
+DRIVER_STANDINGS_BATCH_SQL = PRELUDE + """,
 rr_drop AS (
   SELECT ra.race_year, d.name AS driver_name, d.nationality AS driver_nationality,
          r.points, r.position, r.file_date
@@ -148,10 +148,10 @@ HAVING count(*) > {min_count}
 """
 
 
-DOMINANT_TEAMS_SQL = _PRELUDE + _dominance("team_name", 100)
-DOMINANT_TEAMS_PERIOD_SQL = _PRELUDE + _dominance("team_name", 100, (2011, 2020))
-DOMINANT_DRIVERS_SQL = _PRELUDE + _dominance("driver_name", 50)
-DOMINANT_DRIVERS_PERIOD_SQL = _PRELUDE + _dominance("driver_name", 50, (2011, 2020))
+DOMINANT_TEAMS_SQL = PRELUDE + _dominance("team_name", 100)
+DOMINANT_TEAMS_PERIOD_SQL = PRELUDE + _dominance("team_name", 100, (2011, 2020))
+DOMINANT_DRIVERS_SQL = PRELUDE + _dominance("driver_name", 50)
+DOMINANT_DRIVERS_PERIOD_SQL = PRELUDE + _dominance("driver_name", 50, (2011, 2020))
 
 
 def _leaderboard(name: str, min_count: int, rank_name: str) -> str:
@@ -161,8 +161,8 @@ FROM ({_dominance(name, min_count)}) g
 """
 
 
-DRIVER_LEADERBOARD_SQL = _PRELUDE + _leaderboard("driver_name", 50, "driver_rank")
-TEAM_LEADERBOARD_SQL = _PRELUDE + _leaderboard("team_name", 100, "team_rank")
+DRIVER_LEADERBOARD_SQL = PRELUDE + _leaderboard("driver_name", 50, "driver_rank")
+TEAM_LEADERBOARD_SQL = PRELUDE + _leaderboard("team_name", 100, "team_rank")
 
 
 def _top_by_year(name: str, k: int, min_count: int) -> str:
@@ -177,10 +177,10 @@ GROUP BY race_year, {name}
 """
 
 
-TOP_DRIVERS_BY_YEAR_SQL = _PRELUDE + _top_by_year("driver_name", 10, 50)
-TOP_TEAMS_BY_YEAR_SQL = _PRELUDE + _top_by_year("team_name", 5, 100)
+TOP_DRIVERS_BY_YEAR_SQL = PRELUDE + _top_by_year("driver_name", 10, 50)
+TOP_TEAMS_BY_YEAR_SQL = PRELUDE + _top_by_year("team_name", 5, 100)
 
-SEASON_SUMMARY_SQL = _PRELUDE + """
+SEASON_SUMMARY_SQL = PRELUDE + """
 SELECT race_year, driver_name, sum(CAST(points AS DOUBLE)) AS total_points,
        count(DISTINCT race_name) AS number_of_races,
        CAST(rank() OVER (PARTITION BY race_year
@@ -189,7 +189,7 @@ FROM rr WHERE race_year IN (2019, 2020)
 GROUP BY race_year, driver_name
 """
 
-SEASON_COMPARISON_SQL = _PRELUDE + """
+SEASON_COMPARISON_SQL = PRELUDE + """
 SELECT coalesce(a.driver_name, b.driver_name) AS driver_name,
        a.total_points AS points_a, a.driver_rank AS rank_a,
        b.total_points AS points_b, b.driver_rank AS rank_b,
@@ -200,35 +200,35 @@ FULL OUTER JOIN (SELECT * FROM dstand WHERE race_year = 2020) b
   ON a.driver_name = b.driver_name
 """
 
-DRIVER_AGE_RANK_SQL = _PRELUDE + """
+DRIVER_AGE_RANK_SQL = PRELUDE + """
 SELECT driver_id, name AS driver_name, nationality, dob,
        CAST(rank() OVER (PARTITION BY nationality ORDER BY dob DESC NULLS LAST) AS INTEGER) AS age_rank
 FROM ldrivers
 """
 
-NATIONALITY_SUMMARY_SQL = _PRELUDE + """
+NATIONALITY_SUMMARY_SQL = PRELUDE + """
 SELECT nationality, count(*) AS driver_count, max(dob) AS latest_dob
 FROM ldrivers GROUP BY nationality HAVING count(*) > 10
 """
 
-DRIVER_NAME_PARTS_SQL = _PRELUDE + """
+DRIVER_NAME_PARTS_SQL = PRELUDE + """
 SELECT driver_id, name, string_split(name, ' ')[1] AS first_word,
        string_split(name, ' ')[2] AS second_word
 FROM ldrivers
 """
 
-DRIVER_DATE_FUNCTIONS_SQL = _PRELUDE + """
+DRIVER_DATE_FUNCTIONS_SQL = PRELUDE + """
 SELECT driver_id, dob, strftime(dob, '%d-%m-%Y') AS dob_text,
        CAST(dob + INTERVAL 10000 DAY AS DATE) AS dob_plus_10000
 FROM ldrivers
 """
 
-RESULTS_IN_YEARS_SQL = _PRELUDE + """
+RESULTS_IN_YEARS_SQL = PRELUDE + """
 SELECT race_year, race_name, driver_name, team, points, position
 FROM rr WHERE race_year IN (2019, 2020)
 """
 
-RACE_RESULTS_COUNTS_SQL = _PRELUDE + """,
+RACE_RESULTS_COUNTS_SQL = PRELUDE + """,
 pick AS (
   SELECT driver_name FROM rr WHERE driver_name IS NOT NULL
   GROUP BY driver_name ORDER BY count(*) DESC, driver_name COLLATE "C" ASC LIMIT 1
@@ -250,7 +250,7 @@ rside AS (SELECT circuit_id, race_id, name AS race_name, round FROM lraces WHERE
 
 
 def _season_join(kind: str) -> str:
-    return _PRELUDE + _SIDES + f"""
+    return PRELUDE + _SIDES + f"""
 SELECT l.circuit_name, l.location, l.country, r.race_name, r.round
 FROM lside l {kind} JOIN rside r ON l.circuit_id = r.circuit_id
 """
@@ -260,30 +260,30 @@ SEASON_CIRCUITS_INNER_SQL = _season_join("INNER")
 SEASON_CIRCUITS_LEFT_SQL = _season_join("LEFT")
 SEASON_CIRCUITS_RIGHT_SQL = _season_join("RIGHT")
 SEASON_CIRCUITS_FULL_SQL = _season_join("FULL OUTER")
-SEASON_CIRCUITS_SEMI_SQL = _PRELUDE + _SIDES + """
+SEASON_CIRCUITS_SEMI_SQL = PRELUDE + _SIDES + """
 SELECT circuit_id, circuit_name, location, country FROM lside l
 WHERE EXISTS (SELECT 1 FROM rside r WHERE r.circuit_id = l.circuit_id)
 """
-SEASON_CIRCUITS_ANTI_SQL = _PRELUDE + _SIDES + """
+SEASON_CIRCUITS_ANTI_SQL = PRELUDE + _SIDES + """
 SELECT circuit_id, circuit_name, location, country FROM lside l
 WHERE NOT EXISTS (SELECT 1 FROM rside r WHERE r.circuit_id = l.circuit_id)
 """
 
-SEASON_RACES_FILTER_SQL = _PRELUDE + """
+SEASON_RACES_FILTER_SQL = PRELUDE + """
 SELECT race_id, race_year, round, name, race_timestamp FROM lraces
 WHERE race_year = 2019 AND round <= 5
 """
 
-RACES_DATE_WINDOW_SQL = _PRELUDE + """
+RACES_DATE_WINDOW_SQL = PRELUDE + """
 SELECT race_id, race_year, round, name, race_timestamp FROM lraces
 WHERE (race_year = 2020 AND round <= 5) OR CAST(race_timestamp AS DATE) >= DATE '2024-06-01'
 """
 
-PARAMETERIZED_RACE_QUERY_SQL = _PRELUDE + """
+PARAMETERIZED_RACE_QUERY_SQL = PRELUDE + """
 SELECT race_id, race_year, round, name FROM lraces WHERE race_year = 2019
 """
 
-LAP_TIME_STATS_SQL = _PRELUDE + """
+LAP_TIME_STATS_SQL = PRELUDE + """
 SELECT raceId AS race_id, driverId AS driver_id, count(milliseconds) AS laps,
        min(milliseconds) AS fastest_ms, avg(milliseconds) AS mean_ms,
        CAST(median(milliseconds) AS DOUBLE) AS median_ms,
@@ -291,7 +291,7 @@ SELECT raceId AS race_id, driverId AS driver_id, count(milliseconds) AS laps,
 FROM laps GROUP BY raceId, driverId
 """
 
-LAP_POSITION_CHANGES_SQL = _PRELUDE + """,
+LAP_POSITION_CHANGES_SQL = PRELUDE + """,
 steps AS (
   SELECT raceId, driverId,
          CASE WHEN lag(lap) OVER w = lap - 1 AND lag(position) OVER w IS NOT NULL
@@ -305,15 +305,15 @@ SELECT raceId AS race_id, driverId AS driver_id, count(delta) AS pairs,
 FROM steps GROUP BY raceId, driverId
 """
 
-_STOP_MS = r"""coalesce(CAST(milliseconds AS BIGINT),
+STOP_MS = r"""coalesce(CAST(milliseconds AS BIGINT),
   CASE WHEN regexp_matches(duration, '^(?:(\d+):)?(\d+\.\d{1,3})$')
        THEN CAST(coalesce(nullif(regexp_extract(duration, '^(?:(\d+):)?(\d+\.\d{1,3})$', 1), ''), '0') AS BIGINT) * 60000
             + CAST(CAST(regexp_extract(duration, '^(?:(\d+):)?(\d+\.\d{1,3})$', 2) AS DECIMAL(20,3)) * 1000 AS BIGINT)
   END)"""
 
-PIT_STOP_SUMMARY_SQL = _PRELUDE + f"""
+PIT_STOP_SUMMARY_SQL = PRELUDE + f"""
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
-       CAST(sum({_STOP_MS}) AS BIGINT) AS total_ms, CAST(max({_STOP_MS}) AS BIGINT) AS longest_ms,
+       CAST(sum({STOP_MS}) AS BIGINT) AS total_ms, CAST(max({STOP_MS}) AS BIGINT) AS longest_ms,
        min(lap) AS first_lap
 FROM stops GROUP BY raceId, driverId
 """
@@ -328,7 +328,7 @@ def _q_ms(col: str) -> str:
     )
 
 
-QUALIFYING_GAPS_SQL = _PRELUDE + f""",
+QUALIFYING_GAPS_SQL = PRELUDE + f""",
 best AS (
   SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
          least({_q_ms('q1')}, {_q_ms('q2')}, {_q_ms('q3')}) AS best_ms
@@ -341,7 +341,7 @@ SELECT qualify_id, race_id, driver_id, best_ms,
 FROM best
 """
 
-GRID_VS_FINISH_SQL = _PRELUDE + """,
+GRID_VS_FINISH_SQL = PRELUDE + """,
 r AS (SELECT *, count(*) OVER (PARTITION BY raceId) AS field FROM res WHERE driverId IS NOT NULL)
 SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
        CAST(CASE WHEN grid > 0 THEN grid ELSE field END AS INTEGER) AS start_position,
@@ -350,7 +350,7 @@ SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
 FROM r
 """
 
-DRIVER_CAREER_SUMMARY_SQL = _PRELUDE + """
+DRIVER_CAREER_SUMMARY_SQL = PRELUDE + """
 SELECT r.driverId AS driver_id, count(*) AS starts,
        count(CASE WHEN position = 1 THEN 1 END) AS wins,
        count(CASE WHEN position <= 3 THEN 1 END) AS podiums,
@@ -362,7 +362,7 @@ WHERE r.driverId IS NOT NULL
 GROUP BY r.driverId
 """
 
-CHAMPIONSHIP_PROGRESSION_SQL = _PRELUDE + """,
+CHAMPIONSHIP_PROGRESSION_SQL = PRELUDE + """,
 r AS (
   SELECT ra.race_year, ra.round, r.raceId AS race_id, r.driverId AS driver_id, r.points
   FROM res r JOIN lraces ra ON r.raceId = ra.race_id WHERE r.driverId IS NOT NULL
@@ -382,7 +382,7 @@ SELECT x.race_year, x.round, x.race_id, x.driver_id, x.cumulative_points
 FROM r JOIN running x USING (race_id, driver_id)
 """
 
-CIRCUIT_LAP_RECORDS_SQL = _PRELUDE + """
+CIRCUIT_LAP_RECORDS_SQL = PRELUDE + """
 SELECT ra.circuit_id, l.milliseconds AS record_ms, l.driverId AS driver_id, l.raceId AS race_id, l.lap
 FROM laps l JOIN lraces ra ON l.raceId = ra.race_id
 WHERE l.milliseconds IS NOT NULL AND ra.circuit_id IS NOT NULL
@@ -390,14 +390,14 @@ QUALIFY row_number() OVER (PARTITION BY ra.circuit_id
                            ORDER BY l.milliseconds, l.raceId, l.driverId, l.lap) = 1
 """
 
-CONSTRUCTOR_RELIABILITY_SQL = _PRELUDE + """
+CONSTRUCTOR_RELIABILITY_SQL = PRELUDE + """
 SELECT ra.race_year, r.constructorId AS constructor_id, count(*) AS starts,
        count(r.position) AS finishes, 1 - count(r.position) / count(*) AS dnf_rate
 FROM res r JOIN lraces ra ON r.raceId = ra.race_id
 GROUP BY ra.race_year, r.constructorId
 """
 
-TEAMMATE_HEAD_TO_HEAD_SQL = _PRELUDE + """,
+TEAMMATE_HEAD_TO_HEAD_SQL = PRELUDE + """,
 r AS (
   SELECT ra.race_year, r.raceId AS race_id, r.constructorId AS constructor_id,
          r.driverId AS driver_id, r.positionOrder AS position_order
@@ -428,7 +428,7 @@ UNION ALL SELECT 'constructors', count(*) FROM constructors WHERE file_date = (S
 UNION ALL SELECT 'drivers', count(*) FROM drivers WHERE file_date = (SELECT d FROM first_drop)
 """
 
-LOAD_BACKFILL_SQL = _PRELUDE + """
+LOAD_BACKFILL_SQL = PRELUDE + """
 SELECT 'results' AS table_name, count(*) AS row_count FROM res
 UNION ALL SELECT 'pit_stops', count(*) FROM stops
 UNION ALL SELECT 'lap_times', count(*) FROM laps
@@ -530,13 +530,13 @@ SELECT coalesce(t.driver_id, s.driver_id) AS driver_id,
 FROM t FULL OUTER JOIN s ON t.driver_id = s.driver_id
 """
 
-UPDATE_POINTS_WHERE_SQL = _PRELUDE + """
+UPDATE_POINTS_WHERE_SQL = PRELUDE + """
 SELECT resultId AS result_id, raceId AS race_id, position,
        CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
 FROM res
 """
 
-DELETE_RESULTS_WHERE_SQL = _PRELUDE + """
+DELETE_RESULTS_WHERE_SQL = PRELUDE + """
 SELECT resultId AS result_id, raceId AS race_id, position, points
 FROM res WHERE NOT coalesce(position > 10, false)
 """
@@ -599,12 +599,12 @@ SELECT constructor_id, constructor_ref, name, nationality FROM (
 AS_OF_VERSION_SQL = _as_of("version <= 1")
 AS_OF_TIMESTAMP_SQL = _as_of("changed_at <= DATE '2024-06-30'")
 
-INSERT_BY_NAME_SQL = _PRELUDE + """
+INSERT_BY_NAME_SQL = PRELUDE + """
 SELECT team, race_year, sum(CAST(points AS DOUBLE)) AS total_points
 FROM rr WHERE race_year = 2020 GROUP BY race_year, team
 """
 
-REGISTER_EXTERNAL_TABLE_SQL = _PRELUDE + """
+REGISTER_EXTERNAL_TABLE_SQL = PRELUDE + """
 SELECT race_id, race_year, race_name, driver_name, team, points, position
 FROM rr WHERE race_year = 2020
 """
