@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
-from pitwall.operators import history, merge, tables
-from pitwall.plans import analytics, catalogue, ingest, pipeline, presentation, quality, reports
+from pitwall.operators import graphs, history, merge, sketches, tables
+from pitwall.plans import analytics, catalogue, ingest, models, pipeline, presentation, quality, reports
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
 from pitwall.sources import catalog
@@ -644,3 +644,106 @@ def season_standings_stream(spark: SparkSession, landing: str, arrivals: str, la
         lake.control("checkpoints/standings"),
         d.latest("races"), d.latest("circuits"), d.latest("drivers"), d.latest("constructors"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Approximate answers and samples
+
+
+def approx_season_drivers(spark: SparkSession, landing: str) -> DataFrame:
+    """Estimated distinct drivers per season (HyperLogLog++, about 1% relative error)."""
+    d = _drops(spark, landing)
+    starts = analytics.with_season(d.stored("results").where(F.col("driver_id").isNotNull()), d.latest("races"))
+    return sketches.approx_distinct(starts, ["race_year"], "driver_id").select(
+        "race_year", F.col("distinct").alias("drivers")
+    )
+
+
+def approx_lap_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate median and 90th percentile lap time per circuit, with exact lap counts."""
+    d = _drops(spark, landing)
+    laps = d.stored("lap_times").where(F.col("milliseconds").isNotNull()).join(
+        d.latest("races").where(F.col("circuit_id").isNotNull()).select("race_id", "circuit_id"), "race_id"
+    )
+    q = sketches.approx_quantiles(laps, ["circuit_id"], "milliseconds", [0.5, 0.9])
+    return q.select(
+        "circuit_id", "n", F.col("q")[0].cast("int").alias("p50_ms"), F.col("q")[1].cast("int").alias("p90_ms")
+    )
+
+
+def approx_heavy_drivers(spark: SparkSession, landing: str, top: int = 10) -> DataFrame:
+    """The drivers with the most lap rows as delivered (repeats included), estimated in one pass."""
+    laps = _drops(spark, landing).raw("lap_times")
+    return sketches.heavy_hitters(laps, "driverId", top).select(
+        F.col("value").alias("driver_id"), F.col("estimate").alias("laps")
+    )
+
+
+def sample_laps_by_season(
+    spark: SparkSession, landing: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A reproducible Bernoulli sample of stored laps, the same fraction in every season."""
+    d = _drops(spark, landing)
+    laps = analytics.with_season(d.stored("lap_times"), d.latest("races"))
+    keep = sketches.bernoulli_keep(["race_id", "driver_id", "lap"], fraction, seed)
+    return laps.where(keep).select("race_year", "race_id", "driver_id", "lap", "position", "milliseconds")
+
+
+# ---------------------------------------------------------------------------
+# Graphs
+
+
+def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
+    """Communities of drivers linked by having shared a team in some race."""
+    r = _drops(spark, landing).stored("results").where(F.col("driver_id").isNotNull())
+    vertices = r.select(F.col("driver_id").alias("id")).distinct()
+    a, b = r.alias("a"), r.alias("b")
+    edges = a.join(
+        b,
+        (F.col("a.race_id") == F.col("b.race_id"))
+        & (F.col("a.constructor_id") == F.col("b.constructor_id"))
+        & (F.col("a.driver_id") < F.col("b.driver_id")),
+    ).select(F.col("a.driver_id").alias("src"), F.col("b.driver_id").alias("dst"))
+    labels = graphs.connected_components(vertices, edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(
+        F.col("id").alias("driver_id"), F.col("label").alias("component"), "component_size"
+    )
+
+
+def driver_beat_rank(spark: SparkSession, landing: str) -> DataFrame:
+    """PageRank of drivers over who finished ahead of whom, across all races."""
+    r = _drops(spark, landing).stored("results").where(
+        F.col("driver_id").isNotNull() & F.col("position").isNotNull()
+    )
+    return graphs.pagerank_from_rows(r)
+
+
+# ---------------------------------------------------------------------------
+# Models
+
+
+def podium_model(
+    spark: SparkSession, landing: str, last_training_season: int = 2022, lake: Lake | None = None
+) -> DataFrame:
+    """Podium probability for every result after ``last_training_season``, from a model fitted on the rest."""
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    feats = models.podium_features(d.stored("results"), d.latest("races"), d.stored("qualifying")).checkpoint()
+    model = models.fit_podium(feats, last_training_season, lake.layer("models/podium"))
+    scored = models.score_podium(model, feats.where(F.col("race_year") > last_training_season))
+    return scored.select("result_id", "podium_probability")
+
+
+def lap_time_model(
+    spark: SparkSession, landing: str, training_until: int = 2023, predict_year: int = 2024,
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Predicted time of every timed lap of ``predict_year``, from a model fitted on earlier seasons."""
+    d = _drops(spark, landing)
+    lake = lake or new_lake(spark)
+    feats = models.lap_features(d.stored("lap_times"), d.latest("races"), training_until).checkpoint()
+    model = models.fit_laps(feats, training_until, lake.layer("models/lap_times"))
+    scored = model.transform(feats.where(F.col("race_year") == predict_year))
+    return scored.select("race_id", "driver_id", F.col("lap").cast("int").alias("lap"),
+                         F.col("prediction").alias("predicted_ms"))
