@@ -16,7 +16,7 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, rsd: float
 
 
 def approx_quantiles(
-    df: DataFrame, keys: Sequence[str], column: str, quantiles: Sequence[float], accuracy: int = 10000
+    df: DataFrame, keys: Sequence[str], column: str, quantiles: Sequence[float], accuracy: int = 1000
 ) -> DataFrame:
     """Per group: exact row count ``n`` and approximate quantiles (rank error at most n / accuracy)."""
     return df.groupBy(*keys).agg(

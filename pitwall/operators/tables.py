@@ -40,11 +40,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _cols(partition: Sequence[str] | str) -> list[str]:
+    return [partition] if isinstance(partition, str) else list(partition)
+
+
+def rebalanced(df: DataFrame, partition: Sequence[str] | str) -> DataFrame:
+    """Rows grouped by storage partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution split a large partition
+    value over several tasks and merge small ones, so each partition folder
+    gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *_cols(partition))
+
+
 def overwrite(df: DataFrame, path: str, partition: Sequence[str] | str | None = None) -> None:
     """Replace a whole table (static overwrite: every old partition goes)."""
+    if partition:
+        df = rebalanced(df, partition)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
-        w = w.partitionBy(*([partition] if isinstance(partition, str) else partition))
+        w = w.partitionBy(*_cols(partition))
     w.parquet(path)
 
 
@@ -71,7 +87,7 @@ def _touched(target: DataFrame, partition: str, values: list) -> DataFrame:
 
 def _write_dynamic(df: DataFrame, path: str, partition: str) -> None:
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -94,7 +110,7 @@ def upsert_partitioned(
     source = source.checkpoint()
     written = source.count()
     if not table_exists(spark, path):
-        source.write.mode("overwrite").partitionBy(partition).parquet(path)
+        rebalanced(source, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
         return written
     target = read_table(spark, path)
     touched = _touched(target, partition, _values(source, partition))

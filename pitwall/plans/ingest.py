@@ -108,15 +108,18 @@ def backfill(name: str, raw: DataFrame) -> DataFrame:
     """The raw rows a drop-by-drop upsert of every drop would leave stored, in one pass.
 
     Each drop is deduplicated as :func:`dedupe_drop` does, then per merge key
-    the latest drop's row wins.  For results both steps share one shuffle on
-    ``raceId``, which every key contains.
+    the latest drop's row wins.  Every key contains ``raceId``, so the rows
+    are hash-partitioned by race once: both windows, and any later grouping
+    by race and driver, run inside that one shuffle.  A race holds a bounded
+    number of rows however large the data set grows, so no task gets a hot
+    key even when one driver holds a large share of all laps.
     """
     ds = dataset(name)
+    by_race = raw.repartition("raceId")
     if name == "results":
-        by_race = raw.repartition("raceId")
         first = keep_lowest(by_race, ["file_date", "raceId", "driverId"], "resultId")
         return latest_per_key(first, ds.raw_merge_keys)
-    return latest_per_key(raw, ds.raw_merge_keys)
+    return latest_per_key(by_race, ds.raw_merge_keys)
 
 
 def stored_view(name: str, stored: DataFrame) -> DataFrame:

@@ -64,14 +64,15 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 def late_arrivals(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact table and drop: rows delivered after the race's first drop in that table.
 
-    Exact repeats count once.  The first drop per race is a grouped minimum
-    joined back on ``raceId``.
+    Exact repeats count once.  Rows are hash-partitioned by race once; the
+    removal of repeats and the first drop per race (a window minimum) both
+    run inside that shuffle, and only the late rows are aggregated by drop.
     """
     parts = []
     for name in FACTS:
-        rows = raw[name].distinct()
-        first = rows.groupBy("raceId").agg(F.min("file_date").alias("__first"))
-        late = rows.join(first, "raceId").where(F.col("file_date") > F.col("__first"))
+        rows = raw[name].repartition("raceId").dropDuplicates()
+        first = F.min("file_date").over(Window.partitionBy("raceId"))
+        late = rows.withColumn("__first", first).where(F.col("file_date") > F.col("__first"))
         parts.append(
             late.groupBy("file_date")
             .agg(F.count(F.lit(1)).alias("late_rows"), F.count_distinct("raceId").alias("late_races"))
