@@ -8,11 +8,10 @@ tables, or named as views of session, application or catalog scope.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources.datasets import CSV_FOLDER, CSV_HEADER, JSON_ARRAY, JSON_ARRAY_FOLDER, dataset
-from pitwall.sources.raw import drop_path
+from pitwall.sources.raw import MissingDropError, drop_path, read_drop
 
 
 def _quote(path: str) -> str:
@@ -48,14 +47,11 @@ def register_raw_tables(
     """
     registered = []
     for name in names:
-        table = f"{database}.{name}"
-        register_raw_table(spark, table, raw_root, name, file_date)
         try:
-            spark.table(table).schema
-            spark.sql(f"SELECT 1 FROM {table} LIMIT 1").collect()
-        except AnalysisException:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            read_drop(spark, raw_root, name, file_date)
+        except MissingDropError:
             continue
+        register_raw_table(spark, f"{database}.{name}", raw_root, name, file_date)
         registered.append(name)
     return registered
 
