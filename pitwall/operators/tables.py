@@ -107,13 +107,13 @@ def upsert_partitioned(
     between partitions.  Only the partitions that ``source`` touches are read
     and rewritten.  Returns the number of source rows written.
     """
-    source = source.checkpoint()
-    written = source.count()
+    per_partition = source.groupBy(partition).agg(F.count(F.lit(1)).alias("n")).collect()
+    written = sum(r["n"] for r in per_partition)
     if not table_exists(spark, path):
         rebalanced(source, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
         return written
     target = read_table(spark, path)
-    touched = _touched(target, partition, _values(source, partition))
+    touched = _touched(target, partition, [r[partition] for r in per_partition])
     merged = upsert(touched, source.select(*target.columns), keys).checkpoint()
     _write_dynamic(merged, path, partition)
     return written
