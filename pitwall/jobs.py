@@ -744,6 +744,5 @@ def lap_time_model(
     lake = lake or new_lake(spark)
     feats = models.lap_features(d.stored("lap_times"), d.latest("races"), training_until).checkpoint()
     model = models.fit_laps(feats, training_until, lake.layer("models/lap_times"))
-    scored = model.transform(feats.where(F.col("race_year") == predict_year))
-    return scored.select("race_id", "driver_id", F.col("lap").cast("int").alias("lap"),
-                         F.col("prediction").alias("predicted_ms"))
+    scored = models.predict_laps(model, feats.where(F.col("race_year") == predict_year))
+    return scored.select("race_id", "driver_id", F.col("lap").cast("int").alias("lap"), "predicted_ms")

@@ -38,19 +38,25 @@ def podium_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
         }
     )
     order = [F.col("round").asc_nulls_first(), F.col("race_id")]
-    driver_season = Window.partitionBy("driver_id", "race_year").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    team_season = Window.partitionBy("constructor_id", "race_year").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    r = r.withColumns(
-        {
-            "season_points_before": F.coalesce(F.sum("pts").over(driver_season), F.lit(0.0)),
-            "season_podiums_before": F.coalesce(F.sum("label").over(driver_season), F.lit(0.0)),
-            "team_points_before": F.coalesce(F.sum("pts").over(team_season), F.lit(0.0)),
-        }
-    )
+    earlier = Window.unboundedPreceding, -1
+    # Form before the race, from per-race totals: a window holds one row per race of
+    # the season, however many entries a team or driver has.
+    driver_races = r.groupBy("driver_id", "race_year", "round", "race_id").agg(
+        F.sum("pts").alias("p"), F.sum("label").alias("podiums")
+    )
+    driver_season = Window.partitionBy("driver_id", "race_year").orderBy(*order).rowsBetween(*earlier)
+    driver_form = driver_races.select(
+        "driver_id", "race_id",
+        F.coalesce(F.sum("p").over(driver_season), F.lit(0.0)).alias("season_points_before"),
+        F.coalesce(F.sum("podiums").over(driver_season), F.lit(0.0)).alias("season_podiums_before"),
+    )
+    team_races = r.groupBy("constructor_id", "race_year", "round", "race_id").agg(F.sum("pts").alias("p"))
+    team_season = Window.partitionBy("constructor_id", "race_year").orderBy(*order).rowsBetween(*earlier)
+    team_form = team_races.select(
+        "constructor_id", "race_id",
+        F.coalesce(F.sum("p").over(team_season), F.lit(0.0)).alias("team_points_before"),
+    )
+    r = r.join(driver_form, ["driver_id", "race_id"]).join(team_form, ["constructor_id", "race_id"], "left")
     # Podium rate over earlier seasons: per (driver, season) totals, then a running sum over seasons.
     seasons = r.groupBy("driver_id", "race_year").agg(
         F.sum("label").alias("podiums"), F.count(F.lit(1)).alias("starts")
@@ -105,11 +111,18 @@ def score_podium(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-LAP_FEATURES = ["prev_ms", "prev3_ms", "lap", "circuit_median_ms", "driver_race_best_ms"]
+LAP_FEATURES = ["lap", "has_history", "prev_ratio", "best_ratio", "first_lap"]
 
 
 def lap_features(laps: DataFrame, races: DataFrame, training_until: int) -> DataFrame:
-    """Timed laps with features from the same race's earlier laps and the circuit's past seasons."""
+    """Timed laps with a reference time and features from the same race's earlier laps.
+
+    The reference is the median of the driver's previous five laps in the
+    race, or for a first lap the circuit's median lap over the training
+    seasons, or the median lap of all training seasons.  The model learns the log ratio
+    of the lap to its reference, so it carries over to circuits and eras it
+    has not seen.  Only earlier laps of the race are used, never the lap itself.
+    """
     timed = laps.where(F.col("milliseconds").isNotNull()).join(
         races.select("race_id", "race_year", "circuit_id"), "race_id"
     )
@@ -117,17 +130,42 @@ def lap_features(laps: DataFrame, races: DataFrame, training_until: int) -> Data
     timed = timed.withColumns(
         {
             "prev_ms": F.lag("milliseconds").over(w).cast("double"),
-            "prev3_ms": F.avg("milliseconds").over(w.rowsBetween(-3, -1)),
-            "driver_race_best_ms": F.min("milliseconds").over(w.rowsBetween(Window.unboundedPreceding, -1)).cast("double"),
+            "recent": F.array_sort(F.collect_list("milliseconds").over(w.rowsBetween(-5, -1))),
+            "best_ms": F.min("milliseconds").over(w.rowsBetween(Window.unboundedPreceding, -1)).cast("double"),
+        }
+    ).withColumn("recent_ms", _array_median(F.col("recent"))).drop("recent")
+    training = timed.where(F.col("race_year") <= training_until)
+    by_circuit = training.groupBy("circuit_id").agg(
+        F.percentile_approx("milliseconds", 0.5, 1000).cast("double").alias("circuit_ms")
+    )
+    # One number, the model's fallback for a first lap at a circuit with no history.
+    overall = training.agg(F.percentile_approx("milliseconds", 0.5, 1000)).first()[0]
+    out = timed.join(by_circuit, "circuit_id", "left")
+    ref = F.coalesce("recent_ms", "circuit_ms", F.lit(float(overall or 0.0)))
+    return out.withColumns(
+        {
+            "ref_ms": ref,
+            "has_history": F.col("recent_ms").isNotNull().cast("double"),
+            "first_lap": (F.col("lap") <= 1).cast("double"),
+            "prev_ratio": F.log(F.col("prev_ms") / ref),
+            "best_ratio": F.log(F.col("best_ms") / ref),
+            "label": F.log(F.col("milliseconds").cast("double") / ref),
+            "lap": F.col("lap").cast("double"),
         }
     )
-    history = (
-        timed.where(F.col("race_year") <= training_until)
-        .groupBy("circuit_id")
-        .agg(F.percentile_approx("milliseconds", 0.5, 1000).cast("double").alias("circuit_median_ms"))
+
+
+def _array_median(values) -> "F.Column":
+    """Median of a sorted array column (mean of the two middle values for an even size)."""
+    n = F.size(values)
+    mid = F.floor((n + 1) / 2).cast("int")
+    upper = F.floor(n / 2 + 1).cast("int")
+    return (
+        F.when(n <= 0, F.lit(None))
+        .when(n % 2 == 1, F.element_at(values, mid))
+        .otherwise((F.element_at(values, mid) + F.element_at(values, upper)) / 2)
+        .cast("double")
     )
-    out = timed.join(history, "circuit_id", "left").withColumn("label", F.col("milliseconds").cast("double"))
-    return out.withColumn("lap", F.col("lap").cast("double"))
 
 
 def lap_pipeline() -> Pipeline:
@@ -141,7 +179,14 @@ def lap_pipeline() -> Pipeline:
     )
 
 
+def predict_laps(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``predicted_ms`` = reference time × the learned ratio (reference missing: no lap time known)."""
+    scored = model.transform(features.where(F.col("ref_ms").isNotNull()))
+    return scored.withColumn("predicted_ms", F.col("ref_ms") * F.exp("prediction"))
+
+
 def fit_laps(features: DataFrame, training_until: int, model_path: str) -> PipelineModel:
-    model = lap_pipeline().fit(features.where(F.col("race_year") <= training_until))
+    rows = features.where((F.col("race_year") <= training_until) & F.col("label").isNotNull())
+    model = lap_pipeline().fit(rows)
     model.write().overwrite().save(model_path)
     return model
