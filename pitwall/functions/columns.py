@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text the source files use for "missing".
-NULL_MARKER = "\\N"
 
 
 def _col(c: str | Column) -> Column:
@@ -69,8 +67,3 @@ def stop_ms(milliseconds: str | Column, duration: str | Column) -> Column:
 def position_score(position: str | Column, base: int = 11) -> Column:
     """Era-neutral score of a finishing position: ``base - position``."""
     return F.lit(base) - _col(position)
-
-
-def nulls_as_marker_free(text: str | Column, marker: str = NULL_MARKER) -> Column:
-    """Text with the source's missing-value marker turned into a real null."""
-    return F.nullif(_col(text), F.lit(marker))
