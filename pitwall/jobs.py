@@ -746,3 +746,9 @@ def lap_time_model(
     model = models.fit_laps(feats, training_until, lake.layer("models/lap_times"))
     scored = models.predict_laps(model, feats.where(F.col("race_year") == predict_year))
     return scored.select("race_id", "driver_id", F.col("lap").cast("int").alias("lap"), "predicted_ms")
+
+
+def pit_lane_time_loss(spark: SparkSession, landing: str) -> DataFrame:
+    """Per pit stop, the time its in-lap and out-lap lost against the driver's median lap."""
+    d = _drops(spark, landing)
+    return analytics.pit_lane_time_loss(d.stored("pit_stops"), d.stored("lap_times"))

@@ -608,3 +608,16 @@ REGISTER_EXTERNAL_TABLE_SQL = PRELUDE + """
 SELECT race_id, race_year, race_name, driver_name, team, points, position
 FROM rr WHERE race_year = 2020
 """
+
+PIT_LANE_TIME_LOSS_SQL = PRELUDE + """,
+timed AS (SELECT * FROM laps WHERE milliseconds IS NOT NULL),
+med AS (SELECT raceId, driverId, CAST(median(milliseconds) AS DOUBLE) AS median_lap_ms FROM timed GROUP BY ALL)
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, s.lap,
+       i.milliseconds AS in_lap_ms, o.milliseconds AS out_lap_ms,
+       m.median_lap_ms,
+       i.milliseconds + o.milliseconds - 2 * m.median_lap_ms AS loss_ms
+FROM stops s
+LEFT JOIN timed i ON i.raceId = s.raceId AND i.driverId = s.driverId AND i.lap = s.lap
+LEFT JOIN timed o ON o.raceId = s.raceId AND o.driverId = s.driverId AND o.lap = s.lap + 1
+LEFT JOIN med m ON m.raceId = s.raceId AND m.driverId = s.driverId
+"""

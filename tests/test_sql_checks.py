@@ -50,6 +50,7 @@ PAIRS = {
     "as_of_version": (jobs.as_of_version, sc.AS_OF_VERSION_SQL),
     "load_backfill": (jobs.load_backfill, sc.LOAD_BACKFILL_SQL),
     "load_cutover": (jobs.load_cutover, sc.LOAD_CUTOVER_SQL),
+    "pit_lane_time_loss": (jobs.pit_lane_time_loss, sc.PIT_LANE_TIME_LOSS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
