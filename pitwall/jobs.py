@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
@@ -694,16 +694,20 @@ def sample_laps_by_season(
 
 
 def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
-    """Communities of drivers linked by having shared a team in some race."""
+    """Communities of drivers linked by having shared a team in some race.
+
+    Each (race, team) group links its drivers to the group's smallest driver
+    id: a star has the same connectivity as all team-mate pairs but one edge
+    per entry, so a team with many cars never multiplies the edge count.
+    """
     r = _drops(spark, landing).stored("results").where(F.col("driver_id").isNotNull())
     vertices = r.select(F.col("driver_id").alias("id")).distinct()
-    a, b = r.alias("a"), r.alias("b")
-    edges = a.join(
-        b,
-        (F.col("a.race_id") == F.col("b.race_id"))
-        & (F.col("a.constructor_id") == F.col("b.constructor_id"))
-        & (F.col("a.driver_id") < F.col("b.driver_id")),
-    ).select(F.col("a.driver_id").alias("src"), F.col("b.driver_id").alias("dst"))
+    hub = F.min("driver_id").over(Window.partitionBy("race_id", "constructor_id"))
+    edges = (
+        r.where(F.col("constructor_id").isNotNull())
+        .select(F.col("driver_id").alias("src"), hub.alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+    )
     labels = graphs.connected_components(vertices, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
