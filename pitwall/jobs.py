@@ -54,16 +54,28 @@ def scores_of(d: Drops) -> DataFrame:
     return presentation.calculated_race_results(scored)
 
 
-def race_results(spark: SparkSession, landing: str) -> DataFrame:
-    return race_results_of(_drops(spark, landing))
+def _store_by_season(spark: SparkSession, df: DataFrame, lake: Lake | None, name: str) -> DataFrame:
+    """Write a presentation table partitioned by season and read it back."""
+    path = (lake or new_lake(spark)).presentation(name)
+    tables.overwrite(df, path, "race_year")
+    return spark.read.parquet(path).select(*df.columns)
 
 
-def driver_standings(spark: SparkSession, landing: str) -> DataFrame:
-    return presentation.driver_standings(race_results_of(_drops(spark, landing)))
+def race_results(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Every stored result with its race, circuit, driver and team, stored by season."""
+    return _store_by_season(spark, race_results_of(_drops(spark, landing)), lake, "race_results")
 
 
-def constructor_standings(spark: SparkSession, landing: str) -> DataFrame:
-    return presentation.constructor_standings(race_results_of(_drops(spark, landing)))
+def driver_standings(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Season standings per driver over every race of the season, stored by season."""
+    rows = presentation.driver_standings(race_results_of(_drops(spark, landing)))
+    return _store_by_season(spark, rows, lake, "driver_standings")
+
+
+def constructor_standings(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Season standings per team over every race of the season, stored by season."""
+    rows = presentation.constructor_standings(race_results_of(_drops(spark, landing)))
+    return _store_by_season(spark, rows, lake, "constructor_standings")
 
 
 def driver_standings_batch(spark: SparkSession, landing: str) -> DataFrame:
@@ -75,8 +87,21 @@ def driver_standings_batch(spark: SparkSession, landing: str) -> DataFrame:
     return presentation.standings_by_drop(by_drop, ["driver_name", "driver_nationality"], "driver_rank")
 
 
-def calculated_race_results(spark: SparkSession, landing: str) -> DataFrame:
-    return scores_of(_drops(spark, landing))
+def calculated_race_results(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Era-neutral scores of every drop's top-ten finishes, merged into a typed table with audit times.
+
+    The table is created empty if missing; all pending drops are then merged
+    in one pass, which leaves the same rows as merging them one at a time.
+    """
+    path = (lake or new_lake(spark)).presentation("calculated_race_results")
+    if not tables.table_exists(spark, path):
+        empty = spark.createDataFrame([], presentation.CALCULATED_SCHEMA)
+        empty.write.mode("overwrite").partitionBy("race_year").parquet(path)
+    typed = spark.read.schema(presentation.CALCULATED_SCHEMA).parquet(path)
+    target = typed.select(*presentation.CALCULATED_COLUMNS)
+    merged = presentation.merge_scores(target, scores_of(_drops(spark, landing))).checkpoint()
+    tables.overwrite(merged, path, "race_year")
+    return spark.read.parquet(path).select(*presentation.CALCULATED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

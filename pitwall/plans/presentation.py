@@ -168,3 +168,19 @@ def calculated_race_results(scored_by_drop: DataFrame, now: Column | None = None
         stamp.alias("created_date"),
         F.when(F.col("drops") > 1, stamp).cast("timestamp").alias("updated_date"),
     )
+
+
+def merge_scores(target: DataFrame, batch: DataFrame, now: Column | None = None) -> DataFrame:
+    """Merge a batch of scored finishes (as :func:`calculated_race_results` folds them) into a table.
+
+    A key already stored takes the batch's position, points and score and is
+    stamped updated; a new key is inserted as the batch has it, identity and
+    stamps included.  Nothing is deleted.
+    """
+    from pitwall.operators.merge import merge_columns, src
+
+    stamp = now if now is not None else F.current_timestamp()
+    update = {c: src(c) for c in ("position", "points", "calculated_points")}
+    update["updated_date"] = stamp
+    insert = {c: src(c) for c in CALCULATED_COLUMNS}
+    return merge_columns(target, batch, ["driver_id", "race_id"], update, insert)
