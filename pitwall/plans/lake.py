@@ -38,6 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Intermediate results that must survive the loss of an executor go here.
+    Without that setting the session's warehouse folder, which the cluster
+    also shares, holds them under ``_pitwall``.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -45,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         # The checkpoint folder was set on the context (Spark adds a unique subfolder).
         folder = current.rsplit("/", 1)[0]
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this job")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pitwall"
     if current is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
