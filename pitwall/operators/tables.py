@@ -173,14 +173,13 @@ def delete_partitioned(
     kept = delete_where(_touched(target, partition, affected), condition).checkpoint()
     _write_dynamic(kept, path, partition)
     if emptied:
-        _clear_partitions(spark, path, target, partition, emptied)
+        clear_partitions(spark, path, partition, emptied)
     return sum(r["gone"] for r in per_partition)
 
 
-def _clear_partitions(
-    spark: SparkSession, path: str, target: DataFrame, partition: str, values: list
-) -> None:
+def clear_partitions(spark: SparkSession, path: str, partition: str, values: list) -> None:
     """Empty whole partitions with a static ``INSERT OVERWRITE … PARTITION`` of no rows."""
+    target = read_table(spark, path)
     name = f"pitwall_clear_{uuid.uuid4().hex[:12]}"
     nothing = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
