@@ -7,7 +7,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.operators import tables
