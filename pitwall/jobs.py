@@ -781,3 +781,8 @@ def pit_lane_time_loss(spark: SparkSession, landing: str) -> DataFrame:
     """Per pit stop, the time its in-lap and out-lap lost against the driver's median lap."""
     d = _drops(spark, landing)
     return analytics.pit_lane_time_loss(d.stored("pit_stops"), d.stored("lap_times"))
+
+
+def result_corrections(spark: SparkSession, landing: str) -> DataFrame:
+    """Results a later drop re-sent with different points, position text or position."""
+    return quality.result_corrections(_drops(spark, landing).raw("results"))

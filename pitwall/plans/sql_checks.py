@@ -621,3 +621,20 @@ LEFT JOIN timed i ON i.raceId = s.raceId AND i.driverId = s.driverId AND i.lap =
 LEFT JOIN timed o ON o.raceId = s.raceId AND o.driverId = s.driverId AND o.lap = s.lap + 1
 LEFT JOIN med m ON m.raceId = s.raceId AND m.driverId = s.driverId
 """
+
+RESULT_CORRECTIONS_SQL = PRELUDE + """,
+firsts AS (
+  SELECT * FROM res_drop
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date) = 1
+),
+lasts AS (
+  SELECT * FROM res_drop
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1
+)
+SELECT f.resultId AS result_id, f.raceId AS race_id, f.file_date AS first_drop, l.file_date AS last_drop,
+       f.points AS points_before, l.points AS points_after,
+       f.positionText AS position_text_before, l.positionText AS position_text_after
+FROM firsts f JOIN lasts l USING (resultId, raceId)
+WHERE f.points IS DISTINCT FROM l.points OR f.positionText IS DISTINCT FROM l.positionText
+   OR f.position IS DISTINCT FROM l.position
+"""

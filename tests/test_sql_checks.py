@@ -51,6 +51,7 @@ PAIRS = {
     "load_backfill": (jobs.load_backfill, sc.LOAD_BACKFILL_SQL),
     "load_cutover": (jobs.load_cutover, sc.LOAD_CUTOVER_SQL),
     "pit_lane_time_loss": (jobs.pit_lane_time_loss, sc.PIT_LANE_TIME_LOSS_SQL),
+    "result_corrections": (jobs.result_corrections, sc.RESULT_CORRECTIONS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
