@@ -77,12 +77,22 @@ def _values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _touched(target: DataFrame, partition: str, values: list) -> DataFrame:
+def in_partitions(partition: str, values: list) -> Column:
+    """True for rows of the listed partition values; a None value selects the null partition."""
     non_null = [v for v in values if v is not None]
     cond = F.col(partition).isin(non_null) if non_null else F.lit(False)
     if len(non_null) != len(values):
         cond = cond | F.col(partition).isNull()
-    return target.where(cond)
+    return cond
+
+
+def sorted_values(values) -> list:
+    """Partition values in order, a null value last."""
+    return sorted(set(values), key=lambda v: (v is None, v if v is not None else 0))
+
+
+def _touched(target: DataFrame, partition: str, values: list) -> DataFrame:
+    return target.where(in_partitions(partition, values))
 
 
 def _write_dynamic(df: DataFrame, path: str, partition: str) -> None:
