@@ -179,7 +179,8 @@ def delete_partitioned(
     if not per_partition:
         return 0
     affected = [r[partition] for r in per_partition]
-    emptied = [r[partition] for r in per_partition if r["gone"] == r["rows"]]
+    # The null partition cannot be named in a static overwrite, so only named ones are cleared.
+    emptied = [r[partition] for r in per_partition if r["gone"] == r["rows"] and r[partition] is not None]
     kept = delete_where(_touched(target, partition, affected), condition).checkpoint()
     _write_dynamic(kept, path, partition)
     if emptied:
