@@ -11,30 +11,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex id reachable from each vertex, by min-label propagation.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest vertex id reachable from each vertex: columns ``id`` and ``label``.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction suffices).  Each round every vertex takes the smallest label
-    among itself and its neighbours; rounds stop when no label shrinks.
-    The per-vertex minimum is a grouped aggregate with a map-side partial
-    step, so a vertex with many edges is reduced before the shuffle.
+    direction suffices).  Two steps alternate until every component is a star
+    around its smallest vertex: each vertex links its larger neighbours to the
+    smallest one it knows, then its smaller neighbours and itself.  That takes
+    a number of rounds that grows with the logarithm of the longest chain.
+    Joins carry the links, so a vertex with very many can be split over tasks.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label")
+    id_type = vertices.schema["id"].dataType
+    links = edges.select(F.col("src").cast(id_type).alias("a"), F.col("dst").cast(id_type).alias("b"))
+    links = links.where(F.col("a") != F.col("b")).distinct().checkpoint()
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        outward = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        outward = outward.distinct().checkpoint()
+        # ``a`` is now the larger end of every link.
+        least = outward.groupBy("a").agg(F.min("b").alias("least"))
+        inward = outward.join(least, "a")
+        links = (
+            inward.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(least.select("a", F.col("least").alias("b")))
+            .distinct()
+            .checkpoint()
+        )
+        # Stars: no vertex hangs on two others, or on one while others hang on it.
+        ends = links.select(F.col("a").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("b").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
         )
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") < F.col("old")
-        ).count()
-        labels = new
-        if changed == 0:
+        ends = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty():
             break
-    return labels
+    found = vertices.select("id").join(links.withColumnRenamed("a", "id"), "id", "left")
+    return found.select("id", F.coalesce("b", "id").alias("label"))
 
 
 def pagerank_from_rows(
