@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 13
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,6 +54,25 @@ class _Powers:
 _POWERS = _Powers()
 
 
+@dataclass(frozen=True)
+class ByteHashes:
+    """Running hashes of some bytes, from which every part of them has its own."""
+
+    total: np.ndarray
+    down: np.ndarray
+
+    def between(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Hashes of the parts of ``length`` bytes from ``start``."""
+        return mix((self.total[start + length] - self.total[start]) * self.down[start])
+
+
+def byte_hashes(data: np.ndarray) -> ByteHashes:
+    up, down = _POWERS.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=total[1:])
+    return ByteHashes(total, down)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of consecutive texts: text ``i`` has words ``first[i]:first[i + 1]``."""
@@ -63,11 +83,18 @@ class Words:
     end: np.ndarray  # per word: one past its last byte
     first: np.ndarray
     hashes: np.ndarray
+    strings: ByteHashes  # for the hashes of other parts of ``data``
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    @property
+    def texts(self) -> np.ndarray:
+        """Per word: its text."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes and int64 text bounds of a string column; nulls are empty."""
@@ -85,14 +112,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts holding about ``SLICE_BYTES`` each, one text at least."""
+    """Ranges of at most ``SLICE_TEXTS`` texts and about ``SLICE_BYTES``, one text at least."""
     i, n = 0, len(bounds) - 1
     while i < n:
         j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + SLICE_BYTES, "right")) - 1)
+        j = min(j, i + SLICE_TEXTS)
         yield i, j
         i = j
 
 
+def sliced_words(column: pa.Array) -> Iterator[Words]:
+    """The words of a string column, slice by slice."""
+    data, bounds = text_bytes(column)
+    for i, j in slices(bounds):
+        yield hash_words(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
+
+
 def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Find and hash the words of the texts in ``data``."""
     n = len(data)
@@ -103,20 +138,17 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     before = np.concatenate(([False], solid[:-1]))
     start = np.flatnonzero(solid & (~before | fresh))
     end = np.flatnonzero(before & (~solid | fresh))
-    up, down = _POWERS.upto(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start])
-    return Words(data, bounds, start, end, np.searchsorted(start, bounds), hashes)
+    strings = byte_hashes(data)
+    return Words(data, bounds, start, end, np.searchsorted(start, bounds), strings.between(start, end - start), strings)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words within a text, and the text of each.
+    """Hashes of all runs of ``size`` words within a text, and the first word of each.
 
     A text with fewer words, but at least one, has a single run of all its words.
     """
     hashes, first, counts = words.hashes, words.first, words.counts
-    text = np.repeat(np.arange(len(counts)), counts)
+    text = words.texts
     place = np.arange(len(hashes)) - first[text]
     left = counts[text] - place
     total = np.zeros(len(hashes), np.uint64)
@@ -126,5 +158,5 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         factor = np.uint64((int(factor) * 0xD1342543DE82EF95 + 1) % (1 << 64)) | np.uint64(1)
         part = padded[k : k + len(hashes)] * factor
         total += np.where(left > k, part, np.uint64(k + 1)) if k else part
-    whole = (left >= size) | (place == 0)
-    return mix(total[whole]), text[whole]
+    whole = np.flatnonzero((left >= size) | (place == 0))
+    return mix(total[whole]), whole
