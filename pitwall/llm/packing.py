@@ -20,7 +20,7 @@ from pitwall.llm.store import stored
 from pitwall.llm.tokens import WordEncoder, read_definition
 
 #: About how many pieces of one length are ranked together in one task.
-RANKED_TOGETHER = 10_000
+RANKED_TOGETHER = 1_000
 
 
 @dataclass(frozen=True)
