@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.labelled import SAMPLE, held_out, labelled_sample
+from pitwall.llm.labelled import held_out, labelled_sample
 from pitwall.llm.words import Words, sliced_words
 
+#: Labelled documents that the network is fitted on, at most.
+SAMPLE = 20_000
 #: Predict label 1 from this probability on.
 THRESHOLD = 0.3
 
