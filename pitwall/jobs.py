@@ -274,6 +274,18 @@ def constructor_reliability(spark: SparkSession, landing: str) -> DataFrame:
     return analytics.constructor_reliability(d.stored("results"), d.latest("races"))
 
 
+def retirement_causes(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season and team: retirements by cause, and mechanical ones per 1,000 laps driven."""
+    d = _drops(spark, landing)
+    statuses = spark.read.parquet(f"{landing}/statuses.parquet")
+    # The stored table leaves out the status, so the latest rows are taken from the drops.
+    results = ingest.backfill("results", d.raw("results")).select(
+        F.col("raceId").alias("race_id"), F.col("constructorId").alias("constructor_id"),
+        "position", "laps", F.col("statusId").alias("status_id"),
+    )
+    return analytics.retirement_causes(results, d.latest("races"), statuses)
+
+
 def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
     d = _drops(spark, landing)
     return analytics.teammate_head_to_head(d.stored("results"), d.latest("races"))
@@ -380,17 +392,15 @@ def validate_fact_rows(spark: SparkSession, landing: str, lake: Lake | None = No
     """Counts of fact rows set aside, by table, drop and reason; the rows go to a quarantine table."""
     d = _drops(spark, landing)
     lake = lake or new_lake(spark)
-    path = lake.control("quarantine")
+    found = None
     for name in FACTS:
         rejects = quality.fact_rejects(name, d.raw(name), d.raw("races"), d.raw("drivers"))
-        (
-            rejects.where(F.col("reason").isNotNull())
-            .write.mode("overwrite")
-            .partitionBy("table_name")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path)
-        )
-    return quality.reject_counts(spark.read.parquet(path))
+        # A table's rejects replace its earlier ones, also when there are none any more.
+        path = lake.control(f"quarantine/{name}")
+        rejects.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(rejects.schema).parquet(path).select("table_name", "file_date", "reason")
+        found = stored if found is None else found.unionByName(stored)
+    return quality.reject_counts(found)
 
 
 def late_arrivals(spark: SparkSession, landing: str) -> DataFrame:
@@ -488,8 +498,12 @@ def history_record(spark: SparkSession, landing: str, lake: Lake | None = None)
     d = _drops(spark, landing)
     lake = lake or new_lake(spark)
     path = lake.control("constructors_history")
-    raw = d.raw("constructors")
-    for day in drop_dates(raw):
+    recorded = ""
+    if tables.table_exists(spark, path):
+        recorded = str(spark.read.parquet(path).agg(F.max("changed_at")).first()[0])
+    for day in drop_dates(d.raw("constructors")):
+        if day <= recorded:
+            continue
         snapshot = d.snapshot("constructors", day).select(*HISTORY_KEYS, *HISTORY_VALUES)
         history.append_snapshot(spark, path, snapshot, HISTORY_KEYS, HISTORY_VALUES, day)
     return spark.read.parquet(path).select(

@@ -50,7 +50,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank_from_rows(
-    placed: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200
+    placed: DataFrame, damping: float = 0.85, tol: float = 1e-10
 ) -> DataFrame:
     """PageRank over the "finished ahead of" graph, computed from finishing rows.
 
@@ -59,8 +59,11 @@ def pagerank_from_rows(
     never materialised: the share a driver receives in a race is the sum of
     ``PR(u) / W(u)`` over the rows behind it, a running sum over the race's
     rows in position order, so a race of n rows costs n, not n squared.
-    Drivers with no outgoing link spread their rank evenly.
+    Drivers with no outgoing link spread their rank evenly.  Rounds go on until
+    the scores change by less than ``tol`` in all; a damping below 1 ensures that.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     rows = placed.select("race_id", "driver_id", "position").checkpoint()
     in_race = Window.partitionBy("race_id").orderBy("position")
     ahead_count = F.count(F.lit(1)).over(in_race.rangeBetween(Window.unboundedPreceding, -1))
@@ -74,7 +77,7 @@ def pagerank_from_rows(
     if n == 0:
         return out_weight.select("driver_id", F.lit(0.0).alias("score"))
     ranks = out_weight.select("driver_id", "w", F.lit(1.0 / n).alias("pr")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.where(F.col("w") == 0).agg(F.sum("pr")).first()[0] or 0.0
         x = F.when(F.col("w") > 0, F.col("pr") / F.col("w")).otherwise(F.lit(0.0))
         share = rows.join(ranks.select("driver_id", x.alias("x")), "driver_id")

@@ -32,6 +32,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def for_counting(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table's rows without their values; a table without rows may have no file to tell its columns."""
+    return spark.read.schema("race_id BIGINT").parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -207,4 +212,4 @@ def clear_partitions(spark: SparkSession, path: str, partition: str, values: lis
     finally:
         # Dropping an external table's name keeps its files.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.clearCache()
+    spark.catalog.refreshByPath(path)

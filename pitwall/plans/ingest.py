@@ -209,7 +209,7 @@ def table_counts(spark: SparkSession, lake: Lake, names, layer: str = "processed
     for name in names:
         path = lake.processed(name) if layer == "processed" else lake.presentation(name)
         parts.append(
-            spark.read.parquet(path)
+            tables.for_counting(spark, path)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
         )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pitwall import jobs
-from pitwall.plans import pipeline
+from pitwall.plans import analytics, pipeline
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake
 from pitwall.sources.datasets import DATASETS
@@ -55,3 +57,66 @@ def test_snapshot_drop_reaches_earlier_races(spark, tmp_path):
         got = pipeline.read_presentation(spark, lake, name)
         keep = [c for c in got.columns if c not in ("created_date", "updated_date")]
         assert bag(spark_rows(got.select(*keep))) == bag(spark_rows(expected.select(*keep)))
+
+
+def _tables(spark, lake):
+    stored = {n: pipeline.read_presentation(spark, lake, n) for n in pipeline.PRESENTATION_TABLES}
+    scores = stored["calculated_race_results"]
+    stamped = scores.select("driver_id", "race_id", scores["updated_date"].isNotNull().alias("updated"))
+    tables = {**stored, "stamps": stamped}
+    return {n: bag(spark_rows(df.drop("created_date", "updated_date"))) for n, df in tables.items()}
+
+
+def test_a_stopped_drop_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)
+    drops = Drops.from_landing(spark, root)
+    whole = Lake(str(tmp_path / "whole"))
+    pipeline.run_drops(spark, drops, whole)
+    expected = _tables(spark, whole)
+    # The last drop stops once its snapshots are stored, and between the tables it refreshes.
+    for step in (0, 2):
+        lake = Lake(str(tmp_path / f"stopped-{step}"))
+        pipeline.run_drops(spark, drops, lake, stop_after=2)
+        write, calls = pipeline._rewrite_seasons, []
+
+        def stop(*args):
+            if len(calls) == step:
+                raise RuntimeError("stopped")
+            calls.append(args)
+            write(*args)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(pipeline, "_rewrite_seasons", stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                pipeline.run_drops(spark, drops, lake)
+        pipeline.run_drops(spark, drops, lake)
+        assert _tables(spark, lake) == expected, step
+
+
+def test_jobs_on_an_existing_lake_and_with_an_empty_fact(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)  # qualifying, pit stops and lap times have no rows
+    lake = Lake(str(tmp_path / "lake"))
+    counts = {r.table_name: r.row_count for r in jobs.load_backfill(spark, root, lake=lake).collect()}
+    assert counts == {"results": 4, "qualifying": 0, "pit_stops": 0, "lap_times": 0}
+    assert jobs.rebuild_layers(spark, root).where("row_count = 0").count() == 3
+    assert jobs.validate_fact_rows(spark, root, lake=lake).where("reason = 'duplicate_row'").count() == 0
+    first = bag(spark_rows(jobs.history_record(spark, root, lake=lake)))
+    assert bag(spark_rows(jobs.history_record(spark, root, lake=lake))) == first
+
+
+def test_retirement_causes_by_season_and_team(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)
+    results = spark.createDataFrame(
+        [(10, 5, 1, 50, 1), (10, 5, None, 10, 2), (10, 5, None, None, 3), (11, 5, None, 40, 4), (11, 5, None, 0, 9)],
+        "race_id long, constructor_id long, position int, laps int, status_id int",
+    )
+    statuses = spark.createDataFrame(
+        [(1, "Finished", D3), (2, "GEARBOX leak", D3), (3, "Collision damage", D3), (4, "Driver unwell", D3), (2, "Withdrew", D1)],
+        "statusId long, status string, file_date string",
+    )
+    races = Drops.from_landing(spark, root).latest("races")
+    row = analytics.retirement_causes(results, races, statuses).first()
+    assert tuple(row) == (2021, 5, 5, 1, 1, 2, 100, 10.0)
