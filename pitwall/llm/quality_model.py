@@ -119,7 +119,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.score(inputs) / self.temperature, -30, 30)))
 
 
-def fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 1500, rate: float = 0.01) -> Network:
+def fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 700, rate: float = 0.01) -> Network:
     """Fit on four fifths of the rows and find the temperature on the others."""
     random = np.random.default_rng(11)
     wide = inputs.shape[1]
