@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.store import stored
@@ -30,7 +31,7 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Texts of a bucket that a later round compares the others with.
+#: Texts of a bucket that a later turn compares the others with.
 HUBS = 4
 
 
@@ -149,33 +150,63 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def _hubs(turn: int) -> Column:
+    """The texts of a bucket that the others are compared with in a turn, as rows and labels.
+
+    The first is the most central text; later ones are drawn at random, central texts more often.
+    """
+    at = F.struct("row", "label")
+    if turn == 0:
+        return F.array(F.max_by(at, F.struct("central", F.xxhash64("row"))))
+    draws = []
+    for k in range(HUBS):
+        chance = (F.pmod(F.xxhash64("row", F.lit(turn * HUBS + k)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+        draws.append(F.min_by(at, F.struct(-F.log(chance) / F.pow("central", F.lit(2.0)), "row")))
+    return F.array(*draws)
+
+
 def find_links(texts: DataFrame) -> DataFrame:
     """Links ``src``, ``dst`` that connect all similar texts, by row number.
 
     In every bucket of texts with a common band, all are compared with one of
-    them, the hub, instead of with each other.  Where a bucket's texts are not
-    all connected yet, the next round compares them with ``HUBS`` other ones,
-    until a round finds nothing new.
+    them, the hub, instead of with each other.  A text that shares bands with
+    many others lies in the middle of its copies and makes the best hub.  Where
+    a bucket's texts are not all connected yet, the next turn compares them
+    with ``HUBS`` other ones, until a turn finds nothing new.
     """
     keys = texts.select("row", F.explode("keys").alias("key"))
-    common = keys.groupBy("key").count().where(F.col("count") > 1).select("key")
-    open_keys = stored(keys.join(common, "key"), "buckets").withColumn("label", F.col("row"))
-    sets = stored(texts.select("row", "runs").join(open_keys.select("row").distinct(), "row", "left_semi"), "runs")
+    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
+    members = stored(
+        keys.join(common, "key").groupBy("row").agg(F.sum("members").alias("central"), F.collect_list("key").alias("keys")),
+        "members",
+    ).withColumn("label", F.col("row"))
+    sets = stored(texts.select("row", "runs").join(members.select("row"), "row", "left_semi"), "runs")
     found = None
-    turn = 0
-    while True:
-        picks = [F.min(F.struct(F.xxhash64("row", F.lit(turn + k)), "row", "label")) for k in range(HUBS if turn else 1)]
-        hubs = open_keys.groupBy("key").agg(
-            F.array(*picks).alias("hubs"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
+    for turn in count():
+        buckets = members.select("row", "label", "central", F.explode("keys").alias("key"))
         # A bucket whose texts are all connected is done.
-        hubs = hubs.where(F.col("low") != F.col("high")).select("key", "hubs")
-        left = stored(open_keys.join(hubs, "key"), "open-buckets")
+        hubs = (
+            buckets.groupBy("key")
+            .agg(_hubs(turn).alias("hubs"), F.min("label").alias("low"), F.max("label").alias("high"))
+            .where(F.col("low") != F.col("high"))
+            .select("key", "hubs")
+        )
+        # Buckets of similar texts have hubs in common: a text meets each of its hubs once.
+        left = stored(
+            buckets.join(hubs, "key")
+            .groupBy("row")
+            .agg(
+                F.first("label").alias("label"),
+                F.first("central").alias("central"),
+                F.collect_list("key").alias("keys"),
+                F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"),
+            ),
+            "open-texts",
+        )
         pairs = (
-            left.select("row", "label", F.explode("hubs").alias("hub"))
+            left.select(F.col("row").alias("a"), "label", F.explode("hubs").alias("hub"))
             .where(F.col("label") != F.col("hub.label"))
-            .select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b"))
-            .distinct()
+            .select("a", F.col("hub.row").alias("b"))
         )
         new = stored(
             pairs.join(sets.withColumnRenamed("row", "a"), "a")
@@ -183,11 +214,8 @@ def find_links(texts: DataFrame) -> DataFrame:
             .mapInArrow(_verify, "src bigint, dst bigint"),
             "links",
         )
-        if new.isEmpty():
-            break
         found = new if found is None else found.unionByName(new)
-        rows = left.select(F.col("row").alias("id")).distinct()
-        labels = connected_components(rows, found).withColumnRenamed("id", "row")
-        open_keys = stored(left.select("key", "row").join(labels, "row"), "buckets")
-        turn += HUBS
-    return new if found is None else found
+        if new.isEmpty():
+            return found
+        labels = connected_components(left.select(F.col("row").alias("id")), found).withColumnRenamed("id", "row")
+        members = stored(left.select("row", "central", "keys").join(labels, "row"), "members")
