@@ -153,11 +153,12 @@ def top_teams_by_year(spark: SparkSession, landing: str, k: int = 5, min_count:
 
 
 def season_summary(spark: SparkSession, landing: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    return reports.season_summary(race_results_of(_drops(spark, landing)), years)
+    return reports.season_summary(race_results_of(_drops(spark, landing).of_seasons(years)), years)
 
 
 def season_comparison(spark: SparkSession, landing: str, year_a: int = 2019, year_b: int = 2020) -> DataFrame:
-    standings = presentation.driver_standings(race_results_of(_drops(spark, landing)))
+    seasons = _drops(spark, landing).of_seasons([year_a, year_b])
+    standings = presentation.driver_standings(race_results_of(seasons))
     return reports.season_comparison(standings, year_a, year_b)
 
 
@@ -178,7 +179,7 @@ def driver_date_functions(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def results_in_years(spark: SparkSession, landing: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    return catalogue.results_in_years(race_results_of(_drops(spark, landing)), years)
+    return catalogue.results_in_years(race_results_of(_drops(spark, landing).of_seasons(years)), years)
 
 
 def race_results_counts(spark: SparkSession, landing: str, driver_name: str | None = None) -> DataFrame:
@@ -568,7 +569,7 @@ def store_query_as_table(
     """One season's race results stored as a new managed table, read back through its name."""
     db, _ = new_database(spark)
     table = table or f"{db}.race_results_{int(year)}"
-    rows = race_results_of(_drops(spark, landing)).where(F.col("race_year") == year)
+    rows = race_results_of(_drops(spark, landing).of_seasons([year])).where(F.col("race_year") == year)
     return catalog.create_table_as(rows, table)
 
 
@@ -580,7 +581,7 @@ def insert_by_name(spark: SparkSession, landing: str, year: int = 2020, table: s
     db, _ = new_database(spark)
     table = table or f"{db}.team_points"
     catalog.create_typed_table(spark, table, INSERT_TARGET_SCHEMA)
-    standings = presentation.constructor_standings(race_results_of(_drops(spark, landing)))
+    standings = presentation.constructor_standings(race_results_of(_drops(spark, landing).of_seasons([year])))
     rows = standings.where(F.col("race_year") == year).select("race_year", "team", "total_points")
     catalog.insert_by_name(spark, table, rows)
     return spark.table(table)
@@ -593,7 +594,7 @@ def register_external_table(
     db, lake = new_database(spark)
     folder = folder or lake.layer(f"external/race_results_{int(year)}")
     table = table or f"{db}.race_results_{int(year)}"
-    rows = race_results_of(_drops(spark, landing)).where(F.col("race_year") == year).select(
+    rows = race_results_of(_drops(spark, landing).of_seasons([year])).where(F.col("race_year") == year).select(
         "race_id", "race_year", "race_name", "driver_name", "team", "points", "position"
     )
     return catalog.write_external(rows, table, folder)

@@ -8,14 +8,14 @@ the query.  Writing jobs use the same frames as their input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans import ingest
-from pitwall.sources.datasets import DATASETS, DIMENSION, dataset
+from pitwall.sources.datasets import DATASETS, DIMENSION, FACTS, dataset
 from pitwall.sources.raw import read_all_drops, read_landed
 
 
@@ -32,15 +32,23 @@ class Drops:
             {n: read_landed(spark, f"{root.rstrip('/')}/{n}{suffix}", n) for n in DATASETS},
         )
 
-    @classmethod
-    def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> "Drops":
-        return cls(spark, {n: read_landed(spark, p, n) for n, p in paths.items()})
-
     @classmethod
     def from_drop_folders(cls, spark: SparkSession, raw_root: str, names=None) -> "Drops":
         """Drop folders ``<raw_root>/<yyyy-MM-dd>/…`` in the source file formats."""
         return cls(spark, {n: read_all_drops(spark, raw_root, n) for n in (names or DATASETS)})
 
+    def of_seasons(self, years: Sequence[int]) -> "Drops":
+        """The same drops with only the facts of races in ``years``.
+
+        Every fact is deduplicated within its race, so other races can go
+        before that shuffle without changing what is left.
+        """
+        races = self.latest("races").where(F.col("race_year").isin(list(years))).select(F.col("race_id").alias("raceId"))
+        return Drops(
+            self.spark,
+            {n: df.join(races, "raceId", "left_semi") if n in FACTS else df for n, df in self.frames.items()},
+        )
+
     def raw(self, name: str) -> DataFrame:
         return self.frames[name]
 

@@ -104,9 +104,9 @@ def result_corrections(results_raw: DataFrame) -> DataFrame:
     """Results whose values changed between drops: what was first delivered and what stands now.
 
     Each drop is first reduced as loading reduces it (lowest result id per
-    race and driver); then, per (result id, race), the first and latest drop's
-    points, position text and position are compared, null-safe.  One row per
-    result that some later drop re-sent with different values.
+    race and driver); then, per (result id, race), all drops' points, position
+    text and position are compared, null-safe.  One row per result that some
+    later drop re-sent with different values, even if the first ones stand again.
     """
     deduped = keep_lowest(results_raw, ["file_date", "raceId", "driverId"], "resultId")
     values = F.struct("points", "positionText", "position")
@@ -115,16 +115,14 @@ def result_corrections(results_raw: DataFrame) -> DataFrame:
         F.max("file_date").alias("last_drop"),
         F.min_by(values, "file_date").alias("first"),
         F.max_by(values, "file_date").alias("last"),
+        F.min(values).alias("least"),
+        F.max(values).alias("most"),
     )
-    changed = (
-        ~F.col("first.points").eqNullSafe(F.col("last.points"))
-        | ~F.col("first.positionText").eqNullSafe(F.col("last.positionText"))
-        | ~F.col("first.position").eqNullSafe(F.col("last.position"))
-    )
-    return per_key.where(changed).select(
+    return per_key.where(~F.col("least").eqNullSafe(F.col("most"))).select(
         F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
         "first_drop", "last_drop",
         F.col("first.points").alias("points_before"), F.col("last.points").alias("points_after"),
         F.col("first.positionText").alias("position_text_before"),
         F.col("last.positionText").alias("position_text_after"),
+        F.col("first.position").alias("position_before"), F.col("last.position").alias("position_after"),
     )

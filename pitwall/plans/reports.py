@@ -52,13 +52,13 @@ def top_by_year(
 
     ``rank <= k`` is a rank-limit filter, which Spark evaluates as a
     ``WindowGroupLimit`` that keeps only candidates per partition before the
-    single-partition ranking.  Ties can select more than ``k`` groups.  The
-    selection is a semi join on the name, so a null name is never selected.
+    single-partition ranking.  Ties can select more than ``k`` groups.
+    A null name is a group like any other.
     """
     groups = dominance(scores, name, min_count)
     w = Window.orderBy(F.col("avg_points").desc())
-    chosen = groups.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") <= k).select(name)
-    picked = scores.join(chosen, name, "left_semi")
+    chosen = groups.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") <= k).select(F.col(name).alias("__chosen"))
+    picked = scores.join(chosen, F.col(name).eqNullSafe(F.col("__chosen")), "left_semi")
     return (
         picked.groupBy("race_year", name)
         .agg(

@@ -170,8 +170,8 @@ def _top_by_year(name: str, k: int, min_count: int) -> str:
 SELECT race_year, {name}, count(*) AS total_races,
        CAST(sum(calculated_points) AS BIGINT) AS total_points, avg(calculated_points) AS avg_points
 FROM calc
-WHERE {name} IN (
-  SELECT {name} FROM ({_leaderboard(name, min_count, "rk")}) lb WHERE rk <= {k}
+WHERE EXISTS (
+  SELECT 1 FROM ({_leaderboard(name, min_count, "rk")}) lb WHERE rk <= {k} AND lb.{name} IS NOT DISTINCT FROM calc.{name}
 )
 GROUP BY race_year, {name}
 """
@@ -633,8 +633,12 @@ lasts AS (
 )
 SELECT f.resultId AS result_id, f.raceId AS race_id, f.file_date AS first_drop, l.file_date AS last_drop,
        f.points AS points_before, l.points AS points_after,
-       f.positionText AS position_text_before, l.positionText AS position_text_after
+       f.positionText AS position_text_before, l.positionText AS position_text_after,
+       f.position AS position_before, l.position AS position_after
 FROM firsts f JOIN lasts l USING (resultId, raceId)
-WHERE f.points IS DISTINCT FROM l.points OR f.positionText IS DISTINCT FROM l.positionText
-   OR f.position IS DISTINCT FROM l.position
+WHERE EXISTS (
+  SELECT 1 FROM res_drop d WHERE d.resultId = f.resultId AND d.raceId = f.raceId
+    AND (d.points IS DISTINCT FROM f.points OR d.positionText IS DISTINCT FROM f.positionText
+         OR d.position IS DISTINCT FROM f.position)
+)
 """
