@@ -10,6 +10,8 @@ import pytest
 
 from pitwall import jobs
 from pitwall.operators import tables
+from pitwall.plans import quality, reports
+from pitwall.plans.drops import Drops
 
 
 def plan(df) -> str:
@@ -59,3 +61,39 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path):
 def test_rank_limit_is_pushed_below_the_single_partition_window(spark, landing):
     p = plan(jobs.top_drivers_by_year(spark, landing, k=3, min_count=0))
     assert "WindowGroupLimit" in p
+
+
+def test_corrections_report_values_that_were_taken_back(spark):
+    rows = [
+        (1, 7, 1, 10.0, "1", 1, "2024-01-01"),
+        (1, 7, 1, 8.0, "2", 2, "2024-02-01"),
+        (1, 7, 1, 10.0, "1", 1, "2024-03-01"),
+        (2, 7, 2, None, "R", None, "2024-01-01"),
+        (2, 7, 2, None, "R", None, "2024-02-01"),
+        (3, 7, 3, None, "R", None, "2024-01-01"),
+        (3, 7, 3, None, "W", None, "2024-02-01"),
+    ]
+    schema = "resultId long, raceId long, driverId long, points double, positionText string, position int, file_date string"
+    found = quality.result_corrections(spark.createDataFrame(rows, schema)).orderBy("result_id").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 7, "2024-01-01", "2024-03-01", 10.0, 10.0, "1", "1", 1, 1),
+        (3, 7, "2024-01-01", "2024-02-01", None, None, "R", "W", None, None),
+    ]
+
+
+def test_a_null_name_is_ranked_like_any_other(spark):
+    scores = spark.createDataFrame(
+        [(2020, None, 10), (2020, None, 8), (2020, "Ada", 5), (2020, "Ada", 3), (2020, "Bo", 1), (2020, "Bo", 1)],
+        "race_year int, driver_name string, calculated_points int",
+    )
+    rows = reports.top_by_year(scores, "driver_name", 2, 1).collect()
+    assert [(r.driver_name, r.total_points) for r in rows] == [(None, 18), ("Ada", 8)]
+
+
+def test_seasons_are_picked_before_deduplication(spark, data_dir):
+    drops = Drops.from_landing(spark, str(data_dir / "sf0.001"))
+    everything, picked = drops.stored("results"), drops.of_seasons([2020]).stored("results")
+    races = drops.latest("races").where("race_year = 2020").select("race_id")
+    wanted = everything.join(races, "race_id", "left_semi")
+    assert 0 < picked.count() == wanted.count() < everything.count()
+    assert picked.exceptAll(wanted.select(picked.columns)).isEmpty()
