@@ -181,6 +181,18 @@ def test_license_notices_survive_case_and_small_changes(spark, docs, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_short_notices_and_license_bodies_are_found(spark):
+    rows = [(0, prose(1, 30) + "\nAll rights reserved.\n" + prose(2, 30)), (1, "all RIGHTS reserved"), (2, "All rights are reserved")]
+    want = [(0, "All-Rights-Reserved"), (1, "All-Rights-Reserved")]
+    for license, notices in licenses.NOTICES.items():
+        for notice in notices:
+            want.append((len(rows), license))
+            rows.append((len(rows), f"{prose(3, 40)}\n# {notice.replace(' ', chr(10) + '# ', 2)}, {prose(4, 40)}"))
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == want
+    assert {r.first_byte for r in found if r.doc_id == 0} == {len(prose(1, 30).encode()) + 1}
+
+
 def without_repeats(texts):
     data = [(t or "").encode() for t in texts]
     strings = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
