@@ -33,6 +33,12 @@ BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Texts of a bucket that a later turn compares the others with.
 HUBS = 4
+#: Turns end when one finds no more links than this share of the texts it compared; all other pairs follow then.
+FEW_LINKS = 0.01
+#: Counters for how many texts have a run.  Runs that share one only make the search for rare runs less sharp.
+COUNTERS = 1 << 20
+#: Texts with a common run are dealt to tasks in blocks of about so many.
+BLOCK_TEXTS = 1000
 
 
 def weighed_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +117,76 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(chosen) for c in ("a", "b")], ["src", "dst"])
 
 
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        runs = np.frombuffer(b"".join(batch.column("runs").to_pylist()), "<u4")
+        counts += np.bincount(runs % COUNTERS, minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "texts"])
+
+
+def _rare_runs(texts: DataFrame) -> DataFrame:
+    """The rarest runs of every text, one of which any two similar texts have in common.
+
+    A text of n runs shares at least 0.8 n with a similar one, and 1.6 / 1.8 n
+    if that is no shorter.  So when both sort their runs alike, the first
+    0.2 n + 1 of the longer text and the first 0.2 / 1.8 n + 1 of the shorter
+    one have a run in common.  ``as_long`` and ``as_short`` are these runs, each
+    with the number of a block: a text is in one block of a run as the longer
+    text and meets all blocks as the shorter one.
+    """
+    counted = texts.select("runs").mapInArrow(_count_runs, "counter bigint, texts bigint")
+    table = counted.groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[table["counter"].to_numpy()] = np.minimum(table["texts"].to_numpy(), np.iinfo(np.int32).max)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, as_long, as_short = [], [], []
+            for row, data in zip(batch.column("row").to_numpy(), batch.column("runs")):
+                runs = np.frombuffer(data.as_buffer(), "<u4")
+                n = len(runs)
+                runs = np.unique(runs)
+                often = counts[runs % COUNTERS]
+                order = np.lexsort((runs, often))[: int((1 - SIMILARITY) * n + 1e-6) + 1]
+                few = int((1 - SIMILARITY) / (1 + SIMILARITY) * n + 1e-6) + 1
+                few -= int((often[order[:few]] == 1).sum())
+                order = order[often[order] > 1]  # no other text has the rest
+                keys, blocks = runs[order].astype(np.int64) << 20, often[order] // BLOCK_TEXTS + 1
+                own = (mix(np.full(1, row, np.uint64)) >> np.uint64(32)).astype(np.int64)
+                sizes.append(n)
+                as_long.append(keys + own % blocks)
+                as_short.append(np.concatenate([key + np.arange(b) for key, b in zip(keys[:few], blocks)] or [keys[:0]]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row"),
+                    batch.column("label"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(as_long, pa.list_(pa.int64())),
+                    pa.array(as_short, pa.list_(pa.int64())),
+                ],
+                ["row", "label", "size", "as_long", "as_short"],
+            )
+
+    return texts.select("row", "label", "runs").mapInArrow(
+        pick, "row bigint, label bigint, size bigint, as_long array<bigint>, as_short array<bigint>"
+    )
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts with different labels that can be similar."""
+    rare = stored(_rare_runs(texts), "rare-runs")
+    short = rare.select(F.col("row").alias("a"), F.col("label").alias("of_a"), F.col("size").alias("less"), F.explode("as_short").alias("key"))
+    long = rare.select(F.col("row").alias("b"), F.col("label").alias("of_b"), F.col("size").alias("more"), F.explode("as_long").alias("key"))
+    return (
+        short.join(long, "key")
+        .where((F.col("of_a") != F.col("of_b")) & F.col("less").between(F.col("more") * SIMILARITY - 1e-6, F.col("more")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with the group of near-duplicates it is in.
 
@@ -172,7 +248,10 @@ def find_links(texts: DataFrame) -> DataFrame:
     them, the hub, instead of with each other.  A text that shares bands with
     many others lies in the middle of its copies and makes the best hub.  Where
     a bucket's texts are not all connected yet, the next turn compares them
-    with ``HUBS`` other ones, until a turn finds nothing new.
+    with ``HUBS`` other ones, until a turn finds hardly any.  What is left are
+    mostly texts that are less than similar, such as filled-in forms, with
+    similar ones hidden among them: there every pair that can be similar is
+    compared.
     """
     keys = texts.select("row", F.explode("keys").alias("key"))
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
@@ -181,6 +260,15 @@ def find_links(texts: DataFrame) -> DataFrame:
         "members",
     ).withColumn("label", F.col("row"))
     sets = stored(texts.select("row", "runs").join(members.select("row"), "row", "left_semi"), "runs")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(
+            pairs.join(sets.withColumnRenamed("row", "a"), "a")
+            .join(sets.toDF("b", "hub_runs"), "b")
+            .mapInArrow(_verify, "src bigint, dst bigint"),
+            "links",
+        )
+
     found = None
     for turn in count():
         buckets = members.select("row", "label", "central", F.explode("keys").alias("key"))
@@ -208,14 +296,9 @@ def find_links(texts: DataFrame) -> DataFrame:
             .where(F.col("label") != F.col("hub.label"))
             .select("a", F.col("hub.row").alias("b"))
         )
-        new = stored(
-            pairs.join(sets.withColumnRenamed("row", "a"), "a")
-            .join(sets.toDF("b", "hub_runs"), "b")
-            .mapInArrow(_verify, "src bigint, dst bigint"),
-            "links",
-        )
+        new = similar(pairs)
         found = new if found is None else found.unionByName(new)
-        if new.isEmpty():
-            return found
+        if new.count() <= left.count() * FEW_LINKS:
+            return found.unionByName(similar(_candidates(left.select("row", "label").join(sets, "row"))))
         labels = connected_components(left.select(F.col("row").alias("id")), found).withColumnRenamed("id", "row")
         members = stored(left.select("row", "central", "keys").join(labels, "row"), "members")

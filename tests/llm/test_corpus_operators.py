@@ -193,6 +193,13 @@ def test_short_notices_and_license_bodies_are_found(spark):
     assert {r.first_byte for r in found if r.doc_id == 0} == {len(prose(1, 30).encode()) + 1}
 
 
+def test_most_of_a_notice_is_found_in_a_text_that_holds_nothing_else(spark):
+    part = "This Source Code Form is subject to the terms of the Mozilla Public License, v"
+    for rows in ([(1, part)], [(1, part), (2, prose(1, 90))]):
+        found = licenses.find_notices(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()
+        assert [(r.doc_id, r.license, r.first_byte) for r in found] == [(1, "MPL-2.0", 0)]
+
+
 def without_repeats(texts):
     data = [(t or "").encode() for t in texts]
     strings = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
@@ -265,6 +272,16 @@ def test_near_groups_match_all_pairs(spark, docs, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_near_copies_among_filled_in_forms_are_found(spark):
+    form, rows = prose(5, 204).split(" "), []
+    for k in range(2000):  # two forms each have one of five fields in common: similarity 0.82, and 0.78 to all others
+        for field in range(5):
+            form[20 + 40 * field] = f"pair{k // 2}" if field == 0 else f"value{k}x{field}"
+        rows.append((k, " ".join(form)))
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.group_id, r.group_size) for r in groups} == {k: (k - k % 2, 2) for k in range(2000)}
+
+
 def test_sketches_estimate_weighted_similarity():
     r = np.random.default_rng(1)
     runs = r.integers(0, 1 << 48, 1200, dtype=np.uint64)
