@@ -1,6 +1,7 @@
 """Near-duplicate groups by probability MinHash, banding and exact verification.
 
-Texts are sets of runs of five words, weighed by how often a run occurs.  A
+Texts are sets of runs of five words; how often a run occurs in a text does
+not count, neither for candidates nor for links.  A
 sketch has ``REGISTERS`` registers; every run is a Poisson process whose
 arrivals land in random registers, at a rate equal to its weight, and the
 earliest arrival wins a register.  Two texts agree in a register with the
@@ -41,11 +42,11 @@ COUNTERS = 1 << 20
 BLOCK_TEXTS = 1000
 
 
-def weighed_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct runs of all texts in order: text, 48-bit hash and weight (1 + log of the count)."""
+def distinct_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of all texts in order: text and 48-bit hash."""
     hashes, at = windows(words, RUN_WORDS)
-    keys, counts = np.unique((words.texts[at].astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)), return_counts=True)
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), 1 + np.log(counts)
+    keys = np.unique((words.texts[at].astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1)
 
 
 def sketches(text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
@@ -86,8 +87,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for words in sliced_words(batch.column(1)):
             n = len(words.counts)
-            text, runs, weights = weighed_runs(words)
-            keys = band_keys(sketches(text, runs, weights, n))
+            text, runs = distinct_runs(words)
+            keys = band_keys(sketches(text, runs, np.ones(len(runs)), n))
             cuts = np.searchsorted(text, np.arange(n + 1))
             # 32 bits of each run are plenty to compare two texts.
             small = (runs >> np.uint64(16)).astype("<u4")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -282,6 +283,16 @@ def test_near_copies_among_filled_in_forms_are_found(spark):
     assert {r.doc_id: (r.group_id, r.group_size) for r in groups} == {k: (k - k % 2, 2) for k in range(2000)}
 
 
+def test_texts_that_repeat_their_differences_share_a_band():
+    texts = []
+    for k in range(0, 300, 3):  # similarity 0.82
+        same = prose(k, 404)
+        texts += [same + (" " + prose(k + other, 40)) * 8 for other in (1, 2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], ["id", "text"])
+    keys = [set(x) for part in near_dedup._sketch(iter([batch])) for x in part.column("keys").to_pylist()]
+    assert all(a & b for a, b in zip(keys[::2], keys[1::2]))
+
+
 def test_sketches_estimate_weighted_similarity():
     r = np.random.default_rng(1)
     runs = r.integers(0, 1 << 48, 1200, dtype=np.uint64)
