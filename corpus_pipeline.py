@@ -8,6 +8,8 @@ documents with the same columns; the last returns where every piece goes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,17 @@ from pitwall.llm.queries import END_OF_TEXT, SEQUENCE_TOKENS, word_tokenizer
 from pitwall.llm.store import new_folder, stored
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``decisions`` keeps; of repeated rows one stays."""
-    chosen = decisions.where("kept").select(F.col("doc_id").alias("kept_id"))
-    rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps.
+
+    It gets them with a ``key`` that sorts like ``doc_id`` but tells apart rows
+    whose ids are null or shared.
+    """
+    key = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key")
+    rows = stored(docs.select(key, F.struct(*docs.columns).alias("doc")), "keyed-documents")
+    decisions = decide(rows.select("key", F.col("doc.text").alias("text")))
+    chosen = decisions.where("kept").select(F.col("key.row").alias("row"))
+    return rows.join(chosen, F.col("key.row") == F.col("row"), "left_semi").select("doc.*")
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +39,14 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents that are equal but for white space."""
-    index = exact_dedup.DigestIndex(spark, new_folder(spark, "digest-index"))
-    return _kept(docs, exact_dedup.deduplicate(docs, index, "documents"))
+    key_type = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},row:bigint>"
+    index = exact_dedup.DigestIndex(spark, new_folder(spark, "digest-index"), id_type=key_type)
+    return _kept(docs, lambda rows: exact_dedup.deduplicate(rows, index, "documents", "key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _kept(docs, near_dedup.near_groups(docs))
+    return _kept(docs, lambda rows: near_dedup.near_groups(rows, "key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitwall.llm import (
     chat,
     exact_dedup,
@@ -386,3 +387,14 @@ def test_chats_read_back_as_they_were(spark):
         assert digests[c].loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
         assert digests[c].n_turns == len(said)
     assert chat.format_chats(turns.limit(0)).count() == 0
+
+
+def test_pipeline_drops_copies_whose_ids_are_null_or_shared(spark):
+    base, other = prose(1, 300), prose(2, 300)
+    texts = [base, base.replace(" ", "\n", 3), base + " more", other]
+    rows = [(i, t) for i in (None, 7) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in exact.collect()) == sorted([base, base + " more", other])
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert near.columns == docs.columns and {r.text == other for r in near.collect()} == {True, False} and near.count() == 2
