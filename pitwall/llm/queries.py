@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a folder, with production settings.
 
 Each function takes the session and the folder that holds ``documents.parquet``
-and, where it learns, ``labels.parquet``.  Tokenizer files come from the folder
+and, where it learns, ``labels.parquet``; search reads ``benchmark.parquet`` too,
+and archives are made of ``pages.parquet``.  Tokenizer files come from the folder
 that ``TOKENIZER_DIR`` names.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.llm import (
     exact_dedup,
@@ -20,7 +22,9 @@ from pitwall.llm import (
     quality_model,
     quality_rules,
     repeats,
+    search,
     token_counts,
+    warc,
 )
 from pitwall.llm.store import new_folder
 
@@ -85,3 +89,26 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which of equal documents stays, found through a new digest index."""
     index = exact_dedup.DigestIndex(spark, new_folder(spark, "digest-index"))
     return exact_dedup.deduplicate(_documents(spark, folder), index, "documents")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold for each page, read back from them.
+
+    The digest is of the payload as it was read; a page that repeats another has that page's.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    records = warc.read_archives(warc.write_archives(pages, new_folder(spark, "pages")))
+    revisit = F.col("record_type") == "revisit"
+    id_type = pages.schema["page_id"].dataType
+    return records.select(
+        warc.row_id(F.col("record_id")).cast(id_type).alias("page_id"),
+        "payload_bytes",
+        F.when(revisit, F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        warc.row_id(F.col("refers_to")).cast(id_type).alias("refers_to"),
+    )
