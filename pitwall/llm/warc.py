@@ -217,7 +217,7 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
 
 def _unpack(blocks: _Blocks, at: int) -> tuple[bytes | None, int]:
     """The member at ``at`` and its packed length; none if no whole record begins there."""
-    unpack, parts, place = zlib.decompressobj(31), [], at
+    unpack, parts, place, head = zlib.decompressobj(31), [], at, b""
     try:
         while not unpack.eof:
             data = blocks.after(place)
@@ -227,11 +227,12 @@ def _unpack(blocks: _Blocks, at: int) -> tuple[bytes | None, int]:
             data = data if parts else data[:512]
             parts.append(unpack.decompress(data))
             place += len(data) - len(unpack.unused_data)
-            if len(parts) == 1 and not parts[0].startswith(b"WARC/"):
+            head = (head + parts[-1][:5])[:5]
+            if not b"WARC/".startswith(head):
                 return None, 0
     except zlib.error:
         return None, 0
-    return b"".join(parts), place - at
+    return (b"".join(parts), place - at) if head else (None, 0)
 
 
 def _fields(head: bytes) -> dict[str, str]:

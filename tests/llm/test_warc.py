@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from pitwall.llm import warc
@@ -58,6 +59,18 @@ def test_archives_read_back_as_the_pages_they_were(spark, scratch, range_bytes):
     assert warc.archives_in(spark, f"{scratch}/archives").count() == archives.count()
 
 
+@pytest.mark.parametrize("block", [5, 600, 1 << 20])
+def test_records_may_lie_anywhere_in_the_blocks_that_are_read(scratch, monkeypatch, block):
+    monkeypatch.setattr(warc, "BLOCK", block)
+    texts = [(html or "").encode() for _, _, html, *_ in made_up() if len(html or "") < 9000]
+    (scratch / "a.warc.gz").write_bytes(b"".join(warc._member(warc.record("r", None, None, "", t, "")) for t in texts))
+    size = (scratch / "a.warc.gz").stat().st_size
+    with LocalFileSystem().open_input_file(str(scratch / "a.warc.gz")) as file:
+        for part in (size, 997):
+            found = [r["payload"] for at in range(0, size, part) for m in warc.members(file, at, at + part) for r in warc.records(m)]
+            assert found == texts
+
+
 def test_damaged_and_foreign_bytes_are_passed_over(spark, scratch):
     def member(data):
         pack = zlib.compressobj(6, zlib.DEFLATED, 31)
