@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import position_score
 from pitwall.operators import graphs, history, merge, sketches, tables
 from pitwall.plans import analytics, catalogue, ingest, models, pipeline, presentation, quality, reports
+from pitwall.plans import source_files as source_files_plan
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
 from pitwall.sources import catalog
@@ -26,9 +27,10 @@ from pitwall.sources.datasets import DATASETS, DIMENSIONS, FACTS, RACE_BLOCK
 from pitwall.sources.raw import drop_dates, drop_path, first_drop, landed_drop, last_drop, read_inferred
 
 
-def _drops(spark: SparkSession, landing: str) -> Drops:
+def _drops(spark: SparkSession, landing: str, source_files: bool = False) -> Drops:
+    """The drops of a landing folder, or of a folder of drop folders in the source formats."""
     shared_folder(spark)
-    return Drops.from_landing(spark, landing)
+    return Drops.from_drop_folders(spark, landing) if source_files else Drops.from_landing(spark, landing)
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -297,9 +299,9 @@ def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _ingest_dimension_job(
-    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None
+    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None, source_files: bool
 ) -> DataFrame:
-    d = _drops(spark, landing)
+    d = _drops(spark, landing, source_files)
     lake = lake or new_lake(spark)
     raw = d.raw(name)
     file_date = file_date or first_drop(raw)
@@ -308,21 +310,21 @@ def _ingest_dimension_job(
 
 
 def _ingest_fact_job(
-    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None
+    spark: SparkSession, landing: str, name: str, file_date: str | None, data_source: str, lake: Lake | None, source_files: bool
 ) -> DataFrame:
-    """The processed fact table after every drop up to ``file_date`` (default: the latest).
+    """The processed fact table after ``file_date`` (default: the latest drop) is upserted.
 
-    The drops before ``file_date`` are loaded in one backfill pass, which
-    leaves the same rows as upserting them one by one; ``file_date`` itself
-    is then upserted incrementally, rewriting only the partitions it touches.
+    Only the partitions that the drop touches are rewritten.  A lake without
+    the table first gets the drops before ``file_date`` in one backfill pass,
+    which leaves the same rows as upserting them one by one.
     """
-    d = _drops(spark, landing)
+    d = _drops(spark, landing, source_files)
     lake = lake or new_lake(spark)
     raw = d.raw(name)
     file_date = file_date or last_drop(raw)
     path = lake.processed(name)
     earlier = raw.where(F.col("file_date") < file_date)
-    if not earlier.isEmpty():
+    if not tables.table_exists(spark, path) and not earlier.isEmpty():
         tables.overwrite(
             ingest.shape(name, ingest.backfill(name, earlier), data_source), path, RACE_BLOCK
         )
@@ -331,43 +333,51 @@ def _ingest_fact_job(
 
 
 def ingest_circuits(spark: SparkSession, landing: str, file_date: str | None = None,
-                    data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_dimension_job(spark, landing, "circuits", file_date, data_source, lake)
+                    data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "circuits", file_date, data_source, lake, source_files)
 
 
 def ingest_races(spark: SparkSession, landing: str, file_date: str | None = None,
-                 data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_dimension_job(spark, landing, "races", file_date, data_source, lake)
+                 data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "races", file_date, data_source, lake, source_files)
 
 
 def ingest_constructors(spark: SparkSession, landing: str, file_date: str | None = None,
-                        data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_dimension_job(spark, landing, "constructors", file_date, data_source, lake)
+                        data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "constructors", file_date, data_source, lake, source_files)
 
 
 def ingest_drivers(spark: SparkSession, landing: str, file_date: str | None = None,
-                   data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_dimension_job(spark, landing, "drivers", file_date, data_source, lake)
+                   data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_dimension_job(spark, landing, "drivers", file_date, data_source, lake, source_files)
 
 
 def ingest_results(spark: SparkSession, landing: str, file_date: str | None = None,
-                   data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_fact_job(spark, landing, "results", file_date, data_source, lake)
+                   data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "results", file_date, data_source, lake, source_files)
 
 
 def ingest_pit_stops(spark: SparkSession, landing: str, file_date: str | None = None,
-                     data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_fact_job(spark, landing, "pit_stops", file_date, data_source, lake)
+                     data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "pit_stops", file_date, data_source, lake, source_files)
 
 
 def ingest_lap_times(spark: SparkSession, landing: str, file_date: str | None = None,
-                     data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_fact_job(spark, landing, "lap_times", file_date, data_source, lake)
+                     data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "lap_times", file_date, data_source, lake, source_files)
 
 
 def ingest_qualifying(spark: SparkSession, landing: str, file_date: str | None = None,
-                      data_source: str = "", lake: Lake | None = None) -> DataFrame:
-    return _ingest_fact_job(spark, landing, "qualifying", file_date, data_source, lake)
+                      data_source: str = "", lake: Lake | None = None,
+    source_files: bool = False) -> DataFrame:
+    return _ingest_fact_job(spark, landing, "qualifying", file_date, data_source, lake, source_files)
 
 
 def load_cutover(spark: SparkSession, landing: str, file_date: str | None = None,
@@ -379,6 +389,11 @@ def load_cutover(spark: SparkSession, landing: str, file_date: str | None = None
     return ingest.load_cutover(spark, d.frames, file_date, lake, data_source)
 
 
+def load_source_files(spark: SparkSession, raw_root: str, data_source: str = "", lake: Lake | None = None) -> DataFrame:
+    """Load every drop folder under ``raw_root``, in the source formats, and report control totals per stored column."""
+    return source_files_plan.load(spark, _drops(spark, raw_root, source_files=True), lake or new_lake(spark), data_source)
+
+
 def load_backfill(spark: SparkSession, landing: str, data_source: str = "",
                   lake: Lake | None = None) -> DataFrame:
     d = _drops(spark, landing)

@@ -9,6 +9,7 @@ the query.  Writing jobs use the same frames as their input.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import ingest
 from pitwall.sources.datasets import DATASETS, DIMENSION, FACTS, dataset
-from pitwall.sources.raw import read_all_drops, read_landed
+from pitwall.sources.raw import MissingDropError, read_all_drops, read_landed
 
 
 @dataclass
@@ -34,8 +35,15 @@ class Drops:
 
     @classmethod
     def from_drop_folders(cls, spark: SparkSession, raw_root: str, names=None) -> "Drops":
-        """Drop folders ``<raw_root>/<yyyy-MM-dd>/…`` in the source file formats."""
-        return cls(spark, {n: read_all_drops(spark, raw_root, n) for n in (names or DATASETS)})
+        """Drop folders ``<raw_root>/<yyyy-MM-dd>/…`` in the source file formats.
+
+        Datasets that no drop delivers are left out.
+        """
+        frames = {}
+        for name in names or DATASETS:
+            with suppress(MissingDropError):
+                frames[name] = read_all_drops(spark, raw_root, name)
+        return cls(spark, frames)
 
     def of_seasons(self, years: Sequence[int]) -> "Drops":
         """The same drops with only the facts of races in ``years``.

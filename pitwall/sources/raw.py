@@ -15,6 +15,8 @@ the delivered columns under their source names plus ``file_date``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pitwall.sources.datasets import (
     dataset,
 )
 
-DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/"
+DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/"  # followed by the dataset's file or folder
 
 
 class MissingDropError(FileNotFoundError):
@@ -39,7 +41,8 @@ class MissingDropError(FileNotFoundError):
 def _reader(spark: SparkSession, ds: Dataset):
     r = spark.read.schema(ds.raw_schema)
     if ds.layout in (CSV_HEADER, CSV_FOLDER):
-        r = r.option("header", ds.layout == CSV_HEADER).option("mode", "PERMISSIVE")
+        # Quotes inside a quoted value are doubled; a backslash is a character like others.
+        r = r.option("header", ds.layout == CSV_HEADER).option("mode", "PERMISSIVE").option("escape", '"')
     else:
         r = r.option("multiLine", ds.layout in (JSON_ARRAY, JSON_ARRAY_FOLDER)).option(
             "mode", "PERMISSIVE"
@@ -73,14 +76,21 @@ def read_drop(spark: SparkSession, raw_root: str, name: str, file_date: str) ->
 
 
 def read_all_drops(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """Every drop's delivery of ``name`` in one scan; ``file_date`` comes from each file's folder."""
+    """Every drop's delivery of ``name`` in one scan; ``file_date`` comes from each file's folder.
+
+    Drops without the dataset are passed over; :class:`MissingDropError` if none has it.
+    """
     ds = dataset(name)
     pattern = f"{raw_root.rstrip('/')}/*/{ds.location}"
-    df = _load(spark, ds, pattern)
-    return df.select(
-        *ds.raw_columns,
-        F.regexp_extract(F.col("_metadata.file_path"), DATE_FOLDER, 1).alias("file_date"),
-    )
+    try:
+        df = _load(spark, ds, pattern)
+        df.schema  # resolves the path now
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingDropError(f"no drop in {raw_root} has {name}") from e
+    folder = DATE_FOLDER + re.escape(ds.location)
+    return df.select(*ds.raw_columns, F.regexp_extract(F.col("_metadata.file_path"), folder, 1).alias("file_date"))
 
 
 def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
