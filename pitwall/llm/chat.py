@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 START, SEPARATOR, END = "<|im_start|>", "<|sep|>", "<|im_end|>"
 CONTROLS = (
     START, SEPARATOR, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-)
+)
 _TAILS = "|".join(re.sub(r"([|\[\]])", r"\\\1", c[1:]) for c in CONTROLS)
 
 
