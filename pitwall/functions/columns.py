@@ -6,6 +6,8 @@ inside whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,15 @@ def stop_ms(milliseconds: str | Column, duration: str | Column) -> Column:
 def position_score(position: str | Column, base: int = 11) -> Column:
     """Era-neutral score of a finishing position: ``base - position``."""
     return F.lit(base) - _col(position)
+
+
+def in_ranges(value: str | Column, ranges: Iterable[tuple[int | None, int | None]]) -> Column:
+    """True where ``value`` lies in any of the inclusive ranges; an end that is None is open.
+
+    A null value is in no range.
+    """
+    found = F.lit(False)
+    for low, high in ranges:
+        above = _col(value) >= low if low is not None else _col(value).isNotNull()
+        found = found | (above if high is None else above & (_col(value) <= high))
+    return F.coalesce(found, F.lit(False))

@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators import graphs, history, merge, sketches, tables
-from pitwall.plans import analytics, catalogue, ingest, models, pipeline, presentation, quality, reports
+from pitwall.plans import (
+    analytics,
+    catalogue,
+    driver_batches,
+    ingest,
+    models,
+    pipeline,
+    presentation,
+    quality,
+    reports,
+    stints,
+    strengths,
+)
 from pitwall.plans import source_files as source_files_plan
 from pitwall.plans.drops import Drops
 from pitwall.plans.lake import Lake, shared_folder
@@ -57,10 +69,10 @@ def scores_of(d: Drops) -> DataFrame:
 
 
 def _store_by_season(spark: SparkSession, df: DataFrame, lake: Lake | None, name: str) -> DataFrame:
-    """Write a presentation table partitioned by season and read it back."""
+    """Write a presentation table partitioned by season and read it back; seasons that did not change keep their files."""
     path = (lake or new_lake(spark)).presentation(name)
-    tables.overwrite(df, path, "race_year")
-    return spark.read.parquet(path).select(*df.columns)
+    tables.overwrite_changed(spark, df, path, pipeline.SEASON, pipeline.CLOCKS)
+    return tables.read_table(spark, path, df.schema).select(*df.columns)
 
 
 def race_results(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
@@ -80,30 +92,41 @@ def constructor_standings(spark: SparkSession, landing: str, lake: Lake | None =
     return _store_by_season(spark, rows, lake, "constructor_standings")
 
 
-def driver_standings_batch(spark: SparkSession, landing: str) -> DataFrame:
+def driver_standings_batch(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Standings of each drop's results alone, upserted drop by drop into a table stored by season."""
     d = _drops(spark, landing)
     by_drop = presentation.race_results(
         d.delivered("results"), d.latest("races"), d.latest("circuits"),
         d.latest("drivers"), d.latest("constructors"),
     )
-    return presentation.standings_by_drop(by_drop, ["driver_name", "driver_nationality"], "driver_rank")
+    rows = presentation.standings_by_drop(by_drop, ["driver_name", "driver_nationality"], "driver_rank")
+    return _store_by_season(spark, rows, lake, "driver_standings_batch")
 
 
 def calculated_race_results(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
     """Era-neutral scores of every drop's top-ten finishes, merged into a typed table with audit times.
 
-    The table is created empty if missing; all pending drops are then merged
-    in one pass, which leaves the same rows as merging them one at a time.
+    The table is created empty if missing.  Drops that were not merged yet are
+    merged in one pass, which leaves the same rows as merging them one at a
+    time; which ones were is kept beside the run log.
     """
-    path = (lake or new_lake(spark)).presentation("calculated_race_results")
+    lake = lake or new_lake(spark)
+    path, log = lake.presentation("calculated_race_results"), lake.control("scored_drops")
     if not tables.table_exists(spark, path):
         empty = spark.createDataFrame([], presentation.CALCULATED_SCHEMA)
         empty.write.mode("overwrite").partitionBy("race_year").parquet(path)
-    typed = spark.read.schema(presentation.CALCULATED_SCHEMA).parquet(path)
-    target = typed.select(*presentation.CALCULATED_COLUMNS)
-    merged = presentation.merge_scores(target, scores_of(_drops(spark, landing))).checkpoint()
-    tables.overwrite(merged, path, "race_year")
-    return spark.read.parquet(path).select(*presentation.CALCULATED_COLUMNS)
+
+    def stored() -> DataFrame:
+        return tables.read_table(spark, path, presentation.CALCULATED_SCHEMA).select(*presentation.CALCULATED_COLUMNS)
+
+    d = _drops(spark, landing)
+    merged = pipeline.completed_drops(spark, lake, log) | pipeline.completed_drops(spark, lake)
+    pending = [day for day in drop_dates(d.raw("results")) if day not in merged]
+    if pending:
+        scores = scores_of(Drops(spark, {**d.frames, "results": d.raw("results").where(F.col("file_date").isin(pending))}))
+        tables.overwrite(presentation.merge_scores(stored(), scores).checkpoint(), path, "race_year")
+        spark.createDataFrame([(day,) for day in pending], "file_date STRING").write.mode("append").parquet(log)
+    return stored()
 
 
 # ---------------------------------------------------------------------------
@@ -289,6 +312,18 @@ def retirement_causes(spark: SparkSession, landing: str) -> DataFrame:
     return analytics.retirement_causes(results, d.latest("races"), statuses)
 
 
+def driver_car_strengths(spark: SparkSession, landing: str) -> DataFrame:
+    """How strong each driver and each season's car were, told apart from all finishing orders."""
+    d = _drops(spark, landing)
+    return strengths.driver_car_strengths(d.stored("results"), d.latest("races"))
+
+
+def stint_pace(spark: SparkSession, landing: str) -> DataFrame:
+    """Each driver's stints between pit stops with their pace and how it fades."""
+    d = _drops(spark, landing)
+    return stints.stint_pace(d.raw("lap_times"), d.raw("pit_stops"))
+
+
 def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
     d = _drops(spark, landing)
     return analytics.teammate_head_to_head(d.stored("results"), d.latest("races"))
@@ -423,6 +458,18 @@ def late_arrivals(spark: SparkSession, landing: str) -> DataFrame:
     return quality.late_arrivals(_drops(spark, landing).frames)
 
 
+def lap_count_audit(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Per race: entries whose recorded laps agree with their result, and those that do not.
+
+    The entries that do not agree replace the table ``lap_disagreements`` in the lake's control folder.
+    """
+    d = _drops(spark, landing)
+    entries = quality.lap_entries(d.stored("results"), d.stored("lap_times")).checkpoint()
+    path = (lake or new_lake(spark)).control("lap_disagreements")
+    entries.where(F.col("verdict") != "matching").write.mode("overwrite").parquet(path)
+    return quality.lap_verdicts(entries)
+
+
 def drop_merge_counts(spark: SparkSession, landing: str) -> DataFrame:
     return quality.drop_merge_counts(_drops(spark, landing).raw("results"))
 
@@ -431,6 +478,15 @@ def drop_merge_counts(spark: SparkSession, landing: str) -> DataFrame:
 # Row-level changes and history
 
 
+def merge_driver_batches(
+    spark: SparkSession, landing: str, batches: Sequence[driver_batches.Batch] = driver_batches.GENERATIONS
+) -> DataFrame:
+    """Overlapping batches of the latest drivers, chosen by birth year, merged in order into one table."""
+    drivers = _drops(spark, landing).raw("drivers")
+    latest = drivers.agg(F.max("file_date").alias("file_date"))
+    return driver_batches.merge_batches(drivers.join(latest, "file_date"), batches)
+
+
 def merge_driver_snapshots(spark: SparkSession, landing: str) -> DataFrame:
     """Every drivers snapshot merged in date order into an audited table (dates as stamps)."""
     d = _drops(spark, landing)

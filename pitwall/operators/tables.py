@@ -24,12 +24,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.operators.merge import delete_where, update_where, upsert
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stored table.  One that may have no rows needs its ``schema``, as it may have no file to tell it."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def for_counting(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +71,45 @@ def overwrite(df: DataFrame, path: str, partition: Sequence[str] | str | None =
     w.parquet(path)
 
 
+def _contents(df: DataFrame, clocks: Sequence[str]) -> Column:
+    """A row's values as one number; of ``clocks``, which tell when it was written, only whether they are set."""
+    return F.xxhash64(*[F.col(c).isNotNull() if c in clocks else F.col(c) for c in sorted(df.columns)])
+
+
+def overwrite_changed(spark: SparkSession, df: DataFrame, path: str, partition: str, clocks: Sequence[str] = ()) -> None:
+    """Replace a table's rows with ``df``, leaving the files of partitions that stay the same.
+
+    Partitions are compared by count and checksum of their rows, in which the
+    values of ``clocks`` do not count.  A missing table, or one with other columns, is written whole.
+    """
+    stored = read_table(spark, path) if table_exists(spark, path) else None
+    if stored is None or set(stored.columns) != set(df.columns):
+        overwrite(df, path, partition)
+    else:
+        write_changed(spark, df, stored, path, partition, clocks)
+
+
+def write_changed(
+    spark: SparkSession, df: DataFrame, stored: DataFrame, path: str, partition: str, clocks: Sequence[str]
+) -> None:
+    """Write the partitions of ``df`` that differ from the ``stored`` ones and clear those it lacks."""
+    df = df.checkpoint()
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        contents = _contents(rows, clocks).cast("decimal(38,0)")
+        return rows.groupBy(F.col(partition).alias(side)).agg(F.struct(F.count(F.lit(1)), F.sum(contents)).alias(f"{side}_rows"))
+
+    both = summary(df, "new").join(summary(stored, "old"), F.col("new").eqNullSafe(F.col("old")), "full_outer")
+    # Partition values only, one for each that changed.
+    changed = both.where(~F.col("new_rows").eqNullSafe(F.col("old_rows"))).select("new", "old", F.col("new_rows").isNull().alias("gone")).collect()
+    fresh = [r["new"] for r in changed if not r["gone"]]
+    if fresh:
+        _write_dynamic(_touched(df, partition, fresh), path, partition)
+    gone = [r["old"] for r in changed if r["gone"] and r["old"] is not None]
+    if gone:
+        clear_partitions(spark, path, partition, gone)
+
+
 def create_new(df: DataFrame, path: str, partition: Sequence[str] | str | None = None) -> None:
     """Write a new table; fails if the path already holds one."""
     w = df.write.mode("errorifexists")
@@ -115,12 +156,14 @@ def upsert_partitioned(
     source: DataFrame,
     keys: Sequence[str],
     partition: str,
+    clocks: Sequence[str] = (),
 ) -> int:
     """Merge ``source`` into the table at ``path`` on ``keys``; create it partitioned on first load.
 
     The partition value must follow from the key, so that a key never moves
-    between partitions.  Only the partitions that ``source`` touches are read
-    and rewritten.  Returns the number of source rows written.
+    between partitions.  Only the partitions that ``source`` touches are read,
+    and only those where it changes more than ``clocks``, columns that tell
+    when a row was written, are rewritten.  Returns the number of source rows.
     """
     per_partition = source.groupBy(partition).agg(F.count(F.lit(1)).alias("n")).collect()
     written = sum(r["n"] for r in per_partition)
@@ -129,8 +172,11 @@ def upsert_partitioned(
         return written
     target = read_table(spark, path)
     touched = _touched(target, partition, [r[partition] for r in per_partition])
-    merged = upsert(touched, source.select(*target.columns), keys).checkpoint()
-    _write_dynamic(merged, path, partition)
+    merged = upsert(touched, source.select(*target.columns), keys)
+    if clocks:
+        write_changed(spark, merged, touched, path, partition, clocks)
+    else:
+        _write_dynamic(merged.checkpoint(), path, partition)
     return written
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.columns import full_name, int_id, race_timestamp
 from pitwall.operators import tables
@@ -158,11 +159,12 @@ def ingest_fact(
     """Upsert one drop's fact rows into the processed table at ``path``.
 
     Creates the table partitioned on first load; afterwards only the race
-    blocks the drop touches are read and rewritten.  Returns rows written.
+    blocks the drop touches are read, and those it changes rewritten.  Returns
+    the drop's rows.
     """
     ds = dataset(name)
     rows = shape(name, dedupe_drop(name, raw_drop), data_source, now, block_size)
-    return tables.upsert_partitioned(spark, path, rows, ds.merge_keys, RACE_BLOCK)
+    return tables.upsert_partitioned(spark, path, rows, ds.merge_keys, RACE_BLOCK, clocks=["ingestion_date"])
 
 
 def load_cutover(
@@ -219,5 +221,10 @@ def table_counts(spark: SparkSession, lake: Lake, names, layer: str = "processed
     return out
 
 
+def processed_schema(spark: SparkSession, name: str) -> StructType:
+    """A processed table's columns as they are stored."""
+    return shape(name, spark.createDataFrame([], dataset(name).landed_schema)).schema
+
+
 def read_processed(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    return stored_view(name, spark.read.parquet(lake.processed(name)))
+    return stored_view(name, tables.read_table(spark, lake.processed(name), processed_schema(spark, name)))

@@ -126,3 +126,59 @@ def result_corrections(results_raw: DataFrame) -> DataFrame:
         F.col("last.positionText").alias("position_text_after"),
         F.col("first.position").alias("position_before"), F.col("last.position").alias("position_after"),
     )
+
+
+def lap_entries(results: DataFrame, laps: DataFrame) -> DataFrame:
+    """Every driver's entry in a race with lap rows: laps claimed by the result, laps recorded, and whether they agree.
+
+    ``verdict`` is ``matching``, ``different``, ``without_result`` (lap rows
+    only) or ``without_laps`` (a result that claims laps, but no lap row).  A
+    result without laps matches an entry without lap rows.
+    """
+    claimed = results.select("race_id", "driver_id", F.coalesce("laps", F.lit(0)).alias("claimed"), F.lit(None).cast("int").alias("lap_row"))
+    recorded = laps.select("race_id", "driver_id", F.lit(None).cast("int").alias("claimed"), F.lit(1).alias("lap_row"))
+    entries = (
+        claimed.unionByName(recorded)
+        .where(F.col("driver_id").isNotNull())
+        .groupBy("race_id", "driver_id")
+        .agg(F.max("claimed").alias("claimed_laps"), F.count("lap_row").alias("recorded_laps"))
+        .withColumn("race_laps", F.sum("recorded_laps").over(Window.partitionBy("race_id")))
+        .where(F.col("race_laps") > 0)
+        .drop("race_laps")
+    )
+    verdict = (
+        F.when(F.col("claimed_laps").isNull(), "without_result")
+        .when(F.col("claimed_laps") == F.col("recorded_laps"), "matching")
+        .when(F.col("recorded_laps") == 0, "without_laps")
+        .otherwise("different")
+    )
+    return entries.withColumn("verdict", verdict)
+
+
+def lap_verdicts(entries: DataFrame) -> DataFrame:
+    """Entries of each race by verdict."""
+    names = ("matching", "without_result", "without_laps", "different")
+    return entries.groupBy("race_id").agg(
+        F.count(F.lit(1)).alias("entries"), *[F.count_if(F.col("verdict") == v).alias(v) for v in names]
+    )
+
+
+LAP_VERDICTS_SQL = """
+WITH kept AS (
+    SELECT DISTINCT ON (file_date, raceId, driverId) * FROM results ORDER BY file_date, raceId, driverId, resultId
+), claims AS (
+    SELECT raceId AS race_id, driverId AS driver_id, max(coalesce(laps, 0)) AS claimed
+    FROM (SELECT DISTINCT ON (resultId, raceId) * FROM kept ORDER BY resultId, raceId, file_date DESC)
+    WHERE driverId IS NOT NULL GROUP BY ALL
+), laps AS (
+    SELECT raceId AS race_id, driverId AS driver_id, count(DISTINCT lap) AS recorded FROM lap_times GROUP BY ALL
+), entries AS (
+    SELECT race_id, driver_id, claimed, coalesce(recorded, 0) AS recorded
+    FROM claims FULL JOIN laps USING (race_id, driver_id) WHERE race_id IN (SELECT race_id FROM laps)
+)
+SELECT race_id, count(*) AS entries, count(*) FILTER (WHERE claimed = recorded) AS matching,
+    count(*) FILTER (WHERE claimed IS NULL) AS without_result,
+    count(*) FILTER (WHERE claimed > 0 AND recorded = 0) AS without_laps,
+    count(*) FILTER (WHERE claimed <> recorded AND recorded > 0) AS different
+FROM entries GROUP BY race_id
+"""

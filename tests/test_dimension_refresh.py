@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -101,11 +102,74 @@ def test_jobs_on_an_existing_lake_and_with_an_empty_fact(spark, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs.load_backfill(spark, root, lake=lake).collect()}
     assert counts == {"results": 4, "qualifying": 0, "pit_stops": 0, "lap_times": 0}
     assert jobs.rebuild_layers(spark, root).where("row_count = 0").count() == 3
-    assert jobs.validate_fact_rows(spark, root, lake=lake).where("reason = 'duplicate_row'").count() == 0
+    rejected = {(r.table_name, r.file_date, r.reason): r.row_count for r in jobs.validate_fact_rows(spark, root, lake=lake).collect()}
+    assert rejected == {}
     first = bag(spark_rows(jobs.history_record(spark, root, lake=lake)))
     assert bag(spark_rows(jobs.history_record(spark, root, lake=lake))) == first
 
 
+@pytest.mark.parametrize("step", ["diff_snapshot", "log_drop"])
+def test_a_drop_stopped_after_its_facts_or_before_its_log_is_finished(spark, tmp_path, monkeypatch, step):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)
+    drops = Drops.from_landing(spark, root)
+    whole, lake = Lake(str(tmp_path / "whole")), Lake(str(tmp_path / "stopped"))
+    pipeline.run_drops(spark, drops, whole)
+    pipeline.run_drops(spark, drops, lake, stop_after=2)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline if step == "log_drop" else pipeline.history, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.run_drops(spark, drops, lake)
+    pipeline.run_drops(spark, drops, lake)
+    assert _tables(spark, lake) == _tables(spark, whole)
+
+
+def _files(lake):
+    return {p: p.stat().st_mtime_ns for p in Path(lake.root).rglob("*.parquet") if "/control/" not in str(p)}
+
+
+def test_second_runs_leave_files_and_stamps_alone(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)
+    lake = Lake(str(tmp_path / "lake"))
+    runs = (
+        jobs.race_results, jobs.driver_standings, jobs.constructor_standings, jobs.driver_standings_batch,
+        jobs.calculated_race_results, jobs.ingest_results,
+    )
+    first = [bag(spark_rows(run(spark, root, lake=lake))) for run in runs]
+    files = _files(lake)
+    assert [bag(spark_rows(run(spark, root, lake=lake))) for run in runs] == first
+    assert _files(lake) == files
+
+
+def test_refresh_of_an_old_drop_keeps_later_ones_in_force(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _landing(spark, root)
+    drops = Drops.from_landing(spark, root)
+    lake = Lake(str(tmp_path / "lake"))
+    pipeline.run_drops(spark, drops, lake)
+    tables, files = _tables(spark, lake), _files(lake)
+    for day in (D1, D2, D3):
+        written = {r.table_name: r.rows_written for r in jobs.presentation_refresh(spark, root, day, lake=lake).collect()}
+        assert written == {r.table_name: r.rows_written for r in jobs.presentation_refresh(spark, root, day, lake=lake).collect()}
+        assert written["race_results"] > 0
+    assert _tables(spark, lake) == tables
+    assert _files(lake) == files
+
+
+def test_layers_are_rebuilt_without_any_results(spark, tmp_path):
+    root = tmp_path / "landing"
+    _landing(spark, str(root))
+    drops = Drops.from_landing(spark, str(root))
+    none = Drops(spark, {**drops.frames, "results": drops.raw("results").limit(0)})
+    counts = {r.table_name: r.row_count for r in pipeline.rebuild_layers(spark, none, Lake(str(tmp_path / "lake"))).collect()}
+    assert all(counts[n] == 0 for n in (*pipeline.PRESENTATION_TABLES, "results")) and counts["drivers"] > 0
+
+
 def test_retirement_causes_by_season_and_team(spark, tmp_path):
     root = str(tmp_path / "landing")
     _landing(spark, root)

@@ -9,26 +9,41 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import clock_ms, full_name, int_id, race_timestamp, word
 from pitwall.operators import history, merge
 from pitwall.plans import presentation, reports
+from pitwall.plans.driver_batches import Batch, merge_batches
 
 
-def test_three_merges_stamp_only_matched_rows(spark):
-    # Made-up driver rows: ids 1-10, then 6-15 upper-cased, then 1-5 and 16-20 upper-cased.
-    schema = "driver_id BIGINT, name STRING"
-    b1 = spark.createDataFrame([(i, f"name{i}") for i in range(1, 11)], schema)
-    b2 = spark.createDataFrame([(i, f"NAME{i}") for i in range(6, 16)], schema)
-    b3 = spark.createDataFrame([(i, f"NAME{i}") for i in [*range(1, 6), *range(16, 21)]], schema)
-    target = spark.createDataFrame([], schema + ", created_date DATE, updated_date DATE")
-    sizes = []
-    out = target
-    for day, batch in ((1, b1), (2, b2), (3, b3)):
-        out = merge.merge_sequence(out, [(batch, F.lit(dt.date(2021, 1, day)))], ["driver_id"], ["name"],
-                                   ["driver_id", "name"])
-        sizes.append(out.count())
-    assert sizes == [10, 15, 20]
-    rows = {r.driver_id: r for r in out.collect()}
-    assert {i for i, r in rows.items() if r.updated_date is not None} == set(range(1, 11))
-    assert rows[3].name == "NAME3" and rows[3].created_date == dt.date(2021, 1, 1)
-    assert rows[12].updated_date is None and rows[12].created_date == dt.date(2021, 1, 2)
+def test_merges_stamp_only_the_rows_they_match(spark):
+    # Made-up teams: the second season's list has one of the first again, the third both newcomers.
+    seasons = [[("ash", "red"), ("birch", "blue")], [("birch", "green"), ("cedar", None)], [("cedar", "gold"), ("elm", "grey")]]
+    table = spark.createDataFrame([], "team STRING, colour STRING, created_date DATE, updated_date DATE")
+    batches = [
+        (spark.createDataFrame(rows, "team STRING, colour STRING"), F.lit(dt.date(2001 + k, 3, 1))) for k, rows in enumerate(seasons)
+    ]
+    merged = merge.merge_sequence(table, batches, ["team"], ["colour"], ["team", "colour"])
+    assert {r.team: (r.colour, r.created_date.year, r.updated_date and r.updated_date.year) for r in merged.collect()} == {
+        "ash": ("red", 2001, None),
+        "birch": ("green", 2001, 2002),
+        "cedar": ("gold", 2002, 2003),
+        "elm": ("grey", 2003, None),
+    }
+
+
+def test_driver_batches_fold_in_order(spark):
+    # Made-up drivers around the edges of the ranges.
+    born = {1: 1950, 2: 1970, 3: 1979, 4: 1989, 5: 1990, 6: None}
+    names = {1: ("Zoé", "Weiß"), 2: ("Él", None), 3: (None, " de Ruß "), 4: ("a", "b"), 5: ("c", "d"), 6: ("e", "f")}
+    rows = [(k, year and dt.date(year, 12, 31), names[k]) for k, year in born.items()]
+    drivers = spark.createDataFrame(rows, "driverId BIGINT, dob DATE, name STRUCT<forename: STRING, surname: STRING>")
+    merged = {r.driver_id: (r.forename, r.surname, r.created_by, r.updated_by) for r in merge_batches(drivers).collect()}
+    assert merged == {
+        1: ("ZOÉ", "WEISS", 1, 3),
+        2: ("ÉL", None, 1, 2),
+        3: (None, " DE RUSS ", 1, 2),
+        4: ("A", "B", 2, None),
+        5: ("C", "D", 3, None),
+    }
+    one = merge_batches(drivers, [Batch([(1940, 1950), (1985, 1990)])]).collect()
+    assert {r.driver_id for r in one} == {1, 4, 5} and all(r.updated_by is None for r in one)
 
 
 def test_as_of_version_reads_an_earlier_state(spark, tmp_path):

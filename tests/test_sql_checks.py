@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from pitwall import jobs
+from pitwall.plans import driver_batches, quality, stints
 from pitwall.plans import sql_checks as sc
 from rows import bag, diff, duck_rows, spark_rows
 
@@ -52,6 +53,9 @@ PAIRS = {
     "load_cutover": (jobs.load_cutover, sc.LOAD_CUTOVER_SQL),
     "pit_lane_time_loss": (jobs.pit_lane_time_loss, sc.PIT_LANE_TIME_LOSS_SQL),
     "result_corrections": (jobs.result_corrections, sc.RESULT_CORRECTIONS_SQL),
+    "merge_driver_batches": (jobs.merge_driver_batches, driver_batches.MERGED_GENERATIONS_SQL),
+    "stint_pace": (jobs.stint_pace, stints.STINT_PACE_SQL),
+    "lap_count_audit": (jobs.lap_count_audit, quality.LAP_VERDICTS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
