@@ -40,6 +40,8 @@ FEW_LINKS = 0.01
 COUNTERS = 1 << 20
 #: Texts with a common run are dealt to tasks in blocks of about so many.
 BLOCK_TEXTS = 1000
+#: A text's outline has so many words of 64 bits.
+OUTLINE = 8
 
 
 def distinct_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +137,8 @@ def _rare_runs(texts: DataFrame) -> DataFrame:
     0.2 n + 1 of the longer text and the first 0.2 / 1.8 n + 1 of the shorter
     one have a run in common.  ``as_long`` and ``as_short`` are these runs, each
     with the number of a block: a text is in one block of a run as the longer
-    text and meets all blocks as the shorter one.
+    text and meets all blocks as the shorter one.  ``outline`` has a bit for
+    each remainder of runs, set if an odd number of them have it.
     """
     counted = texts.select("runs").mapInArrow(_count_runs, "counter bigint, texts bigint")
     table = counted.groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
@@ -144,10 +147,11 @@ def _rare_runs(texts: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, as_long, as_short = [], [], []
+            sizes, outlines, as_long, as_short = [], [], [], []
             for row, data in zip(batch.column("row").to_numpy(), batch.column("runs")):
                 runs = np.frombuffer(data.as_buffer(), "<u4")
                 n = len(runs)
+                outlines.append(np.packbits(np.bincount(runs % (64 * OUTLINE), minlength=64 * OUTLINE) & 1).view(np.int64))
                 runs = np.unique(runs)
                 often = counts[runs % COUNTERS]
                 order = np.lexsort((runs, often))[: int((1 - SIMILARITY) * n + 1e-6) + 1]
@@ -164,25 +168,38 @@ def _rare_runs(texts: DataFrame) -> DataFrame:
                     batch.column("row"),
                     batch.column("label"),
                     pa.array(sizes, pa.int64()),
+                    pa.array(outlines, pa.list_(pa.int64())),
                     pa.array(as_long, pa.list_(pa.int64())),
                     pa.array(as_short, pa.list_(pa.int64())),
                 ],
-                ["row", "label", "size", "as_long", "as_short"],
+                ["row", "label", "size", "outline", "as_long", "as_short"],
             )
 
     return texts.select("row", "label", "runs").mapInArrow(
-        pick, "row bigint, label bigint, size bigint, as_long array<bigint>, as_short array<bigint>"
+        pick, "row bigint, label bigint, size bigint, outline array<bigint>, as_long array<bigint>, as_short array<bigint>"
     )
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts with different labels that can be similar."""
+    """All pairs ``a``, ``b`` of texts with different labels that can be similar.
+
+    Every bit in which two outlines differ stands for a run that only one text
+    has.  Similar texts of n runs in all differ in 0.2 / 1.8 n runs at most,
+    so pairs with more such bits don't leave the join.
+    """
     rare = stored(_rare_runs(texts), "rare-runs")
-    short = rare.select(F.col("row").alias("a"), F.col("label").alias("of_a"), F.col("size").alias("less"), F.explode("as_short").alias("key"))
-    long = rare.select(F.col("row").alias("b"), F.col("label").alias("of_b"), F.col("size").alias("more"), F.explode("as_long").alias("key"))
+
+    def side(names: tuple[str, str, str, str], keys: str) -> DataFrame:
+        row, label, size, bits = names
+        outline = [F.col("outline")[k].alias(f"{bits}{k}") for k in range(OUTLINE)]
+        return rare.select(F.col("row").alias(row), F.col("label").alias(label), F.col("size").alias(size), *outline, F.explode(keys).alias("key"))
+
+    short, long = side(("a", "of_a", "less", "x"), "as_short"), side(("b", "of_b", "more", "y"), "as_long")
+    differing = sum(F.bit_count(F.col(f"x{k}").bitwiseXOR(F.col(f"y{k}"))) for k in range(OUTLINE))
+    most = (F.col("less") + F.col("more")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
     return (
         short.join(long, "key")
-        .where((F.col("of_a") != F.col("of_b")) & F.col("less").between(F.col("more") * SIMILARITY - 1e-6, F.col("more")))
+        .where((F.col("of_a") != F.col("of_b")) & F.col("less").between(F.col("more") * SIMILARITY - 1e-6, F.col("more")) & (differing <= most))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )

@@ -14,8 +14,9 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Runs that a worker remembers, about 200 bytes each; others are encoded each time.
-MEMORY = 1_000_000
+#: Bytes that a worker remembers runs in, and what one takes besides its text; other runs are encoded each time.
+MEMORY = 64 << 20
+ENTRY = 180
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: ASCII signs without the apostrophe, which can begin a contraction, and "<", which can begin a special token.
@@ -29,14 +30,16 @@ _GAP = re.compile(r"(?<=\S)(?= \S)")
 
 
 class _Memory(dict):
-    """Run of text to what ``encode`` makes of it, for the first ``MEMORY`` runs."""
+    """Run of text to what ``encode`` makes of it, for the first runs that fit in ``MEMORY``."""
 
     def __init__(self, encode) -> None:
-        self.encode = encode
+        self.encode, self.left = encode, MEMORY
 
     def __missing__(self, run: str) -> bytes:
         made = self.encode(run)
-        if len(self) < MEMORY:
+        size = ENTRY + len(run) + len(made)
+        if size <= self.left:
+            self.left -= size
             self[run] = made
         return made
 

@@ -45,7 +45,7 @@ class _Powers:
             up, down = np.full(size, _ODD), np.full(size, _ODD_INVERSE)
             up[0] = down[0] = 1
             up, down = np.cumprod(up), np.cumprod(down)
-            if size > 8 * SLICE_BYTES:  # a single very long text: don't keep its tables
+            if size > SLICE_BYTES + 1:  # a single very long text: don't keep its tables
                 return up, down
             self.up, self.down = up, down
         return self.up, self.down
