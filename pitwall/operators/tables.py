@@ -71,9 +71,9 @@ def overwrite(df: DataFrame, path: str, partition: Sequence[str] | str | None =
     w.parquet(path)
 
 
-def _contents(df: DataFrame, clocks: Sequence[str]) -> Column:
+def _contents(columns: Sequence[str], clocks: Sequence[str]) -> Column:
     """A row's values as one number; of ``clocks``, which tell when it was written, only whether they are set."""
-    return F.xxhash64(*[F.col(c).isNotNull() if c in clocks else F.col(c) for c in sorted(df.columns)])
+    return F.xxhash64(*[F.col(c).isNotNull() if c in clocks else F.col(c) for c in sorted(columns)])
 
 
 def overwrite_changed(spark: SparkSession, df: DataFrame, path: str, partition: str, clocks: Sequence[str] = ()) -> None:
@@ -96,7 +96,8 @@ def write_changed(
     df = df.checkpoint()
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        contents = _contents(rows, clocks).cast("decimal(38,0)")
+        # A partition's value may be stored as another type than it had.
+        contents = _contents([c for c in rows.columns if c != partition], clocks).cast("decimal(38,0)")
         return rows.groupBy(F.col(partition).alias(side)).agg(F.struct(F.count(F.lit(1)), F.sum(contents)).alias(f"{side}_rows"))
 
     both = summary(df, "new").join(summary(stored, "old"), F.col("new").eqNullSafe(F.col("old")), "full_outer")
