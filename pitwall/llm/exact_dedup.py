@@ -17,19 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.store import stored
+from pitwall.operators.tables import table_exists
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 class DigestIndex:
-    """The index at ``folder``; ``buckets`` is fixed when the folder is first used.
+    """The index at ``folder``; ``buckets`` counts when the folder is first used.
 
     Choose ``buckets`` so that one bucket of digests (about 50 bytes a
-    distinct text) sorts in a task's memory.
+    distinct text) sorts in a task's memory.  Their number is kept in a table
+    beside the folder, so sessions without a lasting catalog read the index right.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, id_type: str = "bigint") -> None:
         self.spark = spark
+        settings = f"{folder.rstrip('/')}-settings"
+        if table_exists(spark, settings):
+            buckets = spark.read.parquet(settings).first()["buckets"]
+        else:
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(settings)
         self.table = f"digest_index_{hashlib.md5(folder.encode()).hexdigest()}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, batch STRING) "

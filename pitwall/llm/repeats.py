@@ -336,8 +336,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    spans = find_repeats(rows).groupBy("id", "version").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
-    spans = spans.withColumnsRenamed({"id": "of", "version": "of_version"})
+    # Repeated rows have the same spans, so one of each will do.
+    spans = find_repeats(rows).groupBy("id", "version").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    spans = spans.select(F.col("id").alias("of"), F.col("version").alias("of_version"), F.col("spans.first").alias("firsts"), F.col("spans.end").alias("ends"))
     id_type = rows.schema["id"].dataType.simpleString()
     return (
         rows.join(spans, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")

@@ -104,6 +104,16 @@ def test_digest_index_knows_earlier_batches_and_repeated_loads(spark):
     assert known.rows().count() == 3
 
 
+def test_digest_index_is_read_right_without_its_catalog_entry(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    folder = new_folder(spark, "test-index")
+    known = exact_dedup.DigestIndex(spark, folder, buckets=4)
+    assert exact_dedup.deduplicate(docs, known, "one").where("kept").count() == 300
+    spark.sql(f"DROP TABLE {known.table}")  # keeps the files
+    again = exact_dedup.DigestIndex(spark, folder)
+    assert exact_dedup.deduplicate(docs, again, "two").where("kept").count() == 0
+
+
 def test_packing_places_every_token_once(docs, empty, tokenizer):
     got = packing.pack(docs, tokenizer, capacity=256, end_id=1).collect()
     encode = Tokenizer.from_file(tokenizer).encode
@@ -398,3 +408,20 @@ def test_pipeline_drops_copies_whose_ids_are_null_or_shared(spark):
     assert sorted(r.text for r in exact.collect()) == sorted([base, base + " more", other])
     near = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert near.columns == docs.columns and {r.text == other for r in near.collect()} == {True, False} and near.count() == 2
+
+
+def test_pipeline_mixes_sources_that_share_ids(spark):
+    rows = [(k, f"{source} " * 10, source, k) for k in range(60) for source in ("a", "b", "c")]
+    docs = spark.createDataFrame([(i, f"{i} {t}", s, c) for i, t, s, c in rows], "doc_id int, text string, source string, copies int")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = {r.source: 11 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    # All 1,980 words by weights 5, 2 and 1, to the nearest document.
+    assert taken == {s: pytest.approx(1980 * w / 8, abs=11) for s, w in zip("abc", (5, 2, 1))}
+
+
+def test_spans_of_repeated_rows_are_collected_once(spark):
+    text = prose(1, 200)
+    docs = spark.createDataFrame([(1, text)] * 40 + [(2, prose(2, 100))], "doc_id bigint, text string")
+    found = Counter((r.doc_id, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs).collect())
+    assert found == {(1, len(text.encode()), 1): 40, (2, 0, 0): 1}
