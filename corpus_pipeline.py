@@ -51,11 +51,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as the weights of their sources ask for."""
-    # Repeated rows are taken alike, so one decision per id serves them all.
-    copies = mixing.mix(docs).where(F.col("copies") > 0).groupBy(F.col("doc_id").alias("mixed_id"))
-    taken = docs.join(copies.agg(F.max("copies").alias("copies")), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    again = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return taken.withColumn("copy_number", again).select(docs.columns)
+    # Ids may be shared by different texts, so those count too.  Repeated rows are taken alike.
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    mixed = mixing.mix(rows.select("key", "doc.source", "doc.text"), id_col="key").where(F.col("copies") > 0)
+    copies = mixed.groupBy("key").agg(F.max("copies").cast("int").alias("copies"))
+    again = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return rows.join(copies, "key").select("doc", again).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
