@@ -26,9 +26,12 @@ from pitwall.plans import (
     pipeline,
     presentation,
     quality,
+    race_trace,
     reports,
+    sprints,
     stints,
     strengths,
+    titles,
 )
 from pitwall.plans import source_files as source_files_plan
 from pitwall.plans.drops import Drops
@@ -872,3 +875,49 @@ def pit_lane_time_loss(spark: SparkSession, landing: str) -> DataFrame:
 def result_corrections(spark: SparkSession, landing: str) -> DataFrame:
     """Results a later drop re-sent with different points, position text or position."""
     return quality.result_corrections(_drops(spark, landing).raw("results"))
+
+
+# ---------------------------------------------------------------------------
+# Championships and races lap by lap
+
+
+def _stored_sprints(spark: SparkSession, landing: str, lake: Lake | None) -> DataFrame:
+    raw = spark.read.schema(sprints.LANDED_SCHEMA).parquet(f"{landing.rstrip('/')}/sprints.parquet")
+    return sprints.load(spark, raw, (lake or new_lake(spark)).processed("sprints"))
+
+
+def sprint_results(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Load the sprints of every drop into the processed table and show them with race, driver and team."""
+    d = _drops(spark, landing)
+    return sprints.sprint_results(_stored_sprints(spark, landing, lake), d.latest("races"), d.latest("drivers"), d.latest("constructors"))
+
+
+def championship_tables(spark: SparkSession, landing: str, lake: Lake | None = None) -> DataFrame:
+    """Season standings of drivers and constructors by id, race and sprint points together."""
+    d = _drops(spark, landing)
+    return titles.championship_tables(
+        d.stored("results"), _stored_sprints(spark, landing, lake), d.latest("races"), d.latest("drivers"), d.latest("constructors")
+    )
+
+
+def title_decided(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season and title, the race after which it could no longer be lost."""
+    d = _drops(spark, landing)
+    return titles.title_decided(d.stored("results"), d.latest("races"))
+
+
+def points_scale_effect(spark: SparkSession, landing: str) -> DataFrame:
+    """Each driver's championship place under the season's own points scale and under all others."""
+    d = _drops(spark, landing)
+    return titles.points_scale_effect(d.stored("results"), d.latest("races"))
+
+
+def race_gaps(spark: SparkSession, landing: str) -> DataFrame:
+    """Every race lap by lap: time since the start and gaps to the leader and the car ahead."""
+    return race_trace.race_gaps(_drops(spark, landing).stored("lap_times"))
+
+
+def undercut_success(spark: SparkSession, landing: str) -> DataFrame:
+    """Per circuit, how often stopping before the rival just ahead gained the place."""
+    d = _drops(spark, landing)
+    return race_trace.undercut_success(d.raw("lap_times"), d.raw("pit_stops"), d.latest("races"))

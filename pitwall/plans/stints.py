@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedupe import latest_per_key
 
 
+def laps_and_stops(raw_laps: DataFrame, raw_stops: DataFrame) -> DataFrame:
+    """Laps and stops of all drops as one stream of events, partitioned by race; ``stop`` tells them apart.
+
+    Of each lap and each stop the latest drop's row counts.
+    """
+    none = F.lit(None).cast("int")
+    laps = raw_laps.select("raceId", "driverId", F.lit(False).alias("stop"), F.col("lap").alias("number"), "lap", "position", "milliseconds", "file_date")
+    stops = raw_stops.select(
+        "raceId", "driverId", F.lit(True).alias("stop"), F.col("stop").alias("number"), "lap", none.alias("position"), none.alias("milliseconds"), "file_date"
+    )
+    return latest_per_key(laps.unionByName(stops).repartition("raceId"), ["raceId", "driverId", "stop", "number"])
+
+
 def stint_pace(raw_laps: DataFrame, raw_stops: DataFrame) -> DataFrame:
     """Per driver, race and stint: its laps, median lap time and how much a lap adds to it.
 
@@ -19,11 +32,7 @@ def stint_pace(raw_laps: DataFrame, raw_stops: DataFrame) -> DataFrame:
     Laps and stops become one stream of events, so both are deduplicated,
     ordered and cut into stints within a single shuffle by race.
     """
-    laps = raw_laps.select("raceId", "driverId", F.lit(False).alias("stop"), F.col("lap").alias("number"), "lap", "milliseconds", "file_date")
-    stops = raw_stops.select(
-        "raceId", "driverId", F.lit(True).alias("stop"), F.col("stop").alias("number"), "lap", F.lit(None).cast("int").alias("milliseconds"), "file_date"
-    )
-    events = latest_per_key(laps.unionByName(stops).repartition("raceId"), ["raceId", "driverId", "stop", "number"])
+    events = laps_and_stops(raw_laps, raw_stops)
     # A lap with a null number comes before all others.
     order = Window.partitionBy("raceId", "driverId").orderBy("lap")
     # Several stops on one lap are one in-lap.

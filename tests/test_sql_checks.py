@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import driver_batches, quality, stints
+from pitwall.plans import driver_batches, quality, race_trace, sprints, stints, titles
 from pitwall.plans import sql_checks as sc
 from rows import bag, diff, duck_rows, spark_rows
 
-TABLES = ["circuits", "races", "constructors", "drivers", "results", "qualifying", "pit_stops", "lap_times"]
+TABLES = ["circuits", "races", "constructors", "drivers", "results", "qualifying", "pit_stops", "lap_times", "sprints"]
 
 PAIRS = {
     "driver_standings": (jobs.driver_standings, sc.DRIVER_STANDINGS_SQL),
@@ -56,6 +56,12 @@ PAIRS = {
     "merge_driver_batches": (jobs.merge_driver_batches, driver_batches.MERGED_GENERATIONS_SQL),
     "stint_pace": (jobs.stint_pace, stints.STINT_PACE_SQL),
     "lap_count_audit": (jobs.lap_count_audit, quality.LAP_VERDICTS_SQL),
+    "sprint_results": (jobs.sprint_results, sprints.SPRINT_RESULTS_SQL),
+    "championship_tables": (jobs.championship_tables, titles.CHAMPIONSHIP_TABLES_SQL),
+    "title_decided": (jobs.title_decided, titles.TITLE_DECIDED_SQL),
+    "points_scale_effect": (jobs.points_scale_effect, titles.POINTS_SCALE_EFFECT_SQL),
+    "race_gaps": (jobs.race_gaps, race_trace.RACE_GAPS_SQL),
+    "undercut_success": (jobs.undercut_success, race_trace.UNDERCUT_SUCCESS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
