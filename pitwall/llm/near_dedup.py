@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.store import stored
+from pitwall.llm.store import stored, stored_by
 from pitwall.llm.words import Words, mix, sliced_words, windows
 from pitwall.operators.graphs import connected_components
 
@@ -217,10 +217,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketched = stored(
+    # Runs take nearly as much room as the texts; in buckets they stay where they are in all joins by row.
+    sketched = stored_by(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .mapInArrow(_sketch, f"id {id_type}, same binary, runs binary, keys array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()),
+        "row",
         "sketches",
     )
     # One row per distinct set of runs; ``text`` is the row that stands for it.
@@ -229,7 +231,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("same", F.col("best.id").alias("id"), F.col("best.row").alias("row"), "copies"),
         "distinct-texts",
     )
-    links = find_links(sketched.join(texts.select("row"), "row", "left_semi"))
+    links = find_links(sketched, texts.select("row"))
     labels = connected_components(texts.select(F.col("row").alias("id")), links)
     classes = stored(texts.join(labels.withColumnRenamed("id", "row"), "row"), "classes")
     groups = classes.groupBy("label").agg(
@@ -259,9 +261,12 @@ def _hubs(turn: int) -> Column:
     return F.array(*draws)
 
 
-def find_links(texts: DataFrame) -> DataFrame:
+def find_links(sketched: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links ``src``, ``dst`` that connect all similar texts, by row number.
 
+    ``sketched`` has the ``runs`` and band ``keys`` of all rows, in buckets by
+    ``row``; ``distinct`` lists the rows to compare.
+
     In every bucket of texts with a common band, all are compared with one of
     them, the hub, instead of with each other.  A text that shares bands with
     many others lies in the middle of its copies and makes the best hub.  Where
@@ -271,13 +276,13 @@ def find_links(texts: DataFrame) -> DataFrame:
     similar ones hidden among them: there every pair that can be similar is
     compared.
     """
-    keys = texts.select("row", F.explode("keys").alias("key"))
+    keys = sketched.select("row", "keys").join(distinct, "row", "left_semi").select("row", F.explode("keys").alias("key"))
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     members = stored(
         keys.join(common, "key").groupBy("row").agg(F.sum("members").alias("central"), F.collect_list("key").alias("keys")),
         "members",
     ).withColumn("label", F.col("row"))
-    sets = stored(texts.select("row", "runs").join(members.select("row"), "row", "left_semi"), "runs")
+    sets = sketched.select("row", "runs")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return stored(
