@@ -24,3 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`stored`, with rows put into buckets by ``key``.
+
+    They are shuffled once, as they are written; later joins on ``key`` only
+    move the other side.  There are as many buckets as shuffle partitions.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", new_folder(spark, name)).saveAsTable(table)
+    rows = spark.table(table)
+    # Only the name goes: the files lie outside the warehouse, and what was read knows its buckets.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
