@@ -745,7 +745,8 @@ def running_order_stream(spark: SparkSession, landing: str, arrivals: str, lake:
 def long_pit_stops_stream(spark: SparkSession, landing: str, arrivals: str, lake: Lake | None = None) -> DataFrame:
     lake = lake or new_lake(spark)
     return streams.long_pit_stops(
-        spark, arrivals, lake.presentation("pit_stop_alerts"), lake.control("checkpoints/pit_stop_alerts")
+        spark, arrivals, lake.processed("pit_stops_arrived"), lake.presentation("pit_stop_alerts"),
+        lake.control("checkpoints/pit_stop_alerts"),
     )
 
 

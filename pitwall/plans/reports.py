@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.ranking import with_rank
+
 
 def dominance(
     scores: DataFrame,
@@ -33,16 +35,9 @@ def dominance(
 
 
 def leaderboard(scores: DataFrame, name: str, min_count: int, rank_name: str) -> DataFrame:
-    """:func:`dominance` plus a rank by average score over the listed groups only.
-
-    The ranking window is global, but it runs on one row per group after the
-    aggregate and threshold, never on finishes.
-    """
+    """:func:`dominance` plus a rank by average score over the listed groups only."""
     groups = dominance(scores, name, min_count)
-    w = Window.orderBy(F.col("avg_points").desc())
-    return groups.withColumn(rank_name, F.rank().over(w)).orderBy(
-        F.col("avg_points").desc(), F.col(name).asc_nulls_last()
-    )
+    return with_rank(groups, rank_name, "avg_points").orderBy(F.col("avg_points").desc(), F.col(name).asc_nulls_last())
 
 
 def top_by_year(
@@ -108,11 +103,8 @@ def season_comparison(standings_df: DataFrame, year_a: int, year_b: int) -> Data
 
 def age_rank(drivers: DataFrame) -> DataFrame:
     """Drivers ranked within nationality from youngest (latest birth date) to oldest."""
-    w = Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last())
-    return drivers.select(
-        "driver_id", F.col("name").alias("driver_name"), "nationality", "dob",
-        F.rank().over(w).alias("age_rank"),
-    )
+    people = drivers.select("driver_id", F.col("name").alias("driver_name"), "nationality", "dob")
+    return with_rank(people, "age_rank", "dob", within=["nationality"])
 
 
 def nationality_summary(drivers: DataFrame, min_count: int = 10) -> DataFrame:
