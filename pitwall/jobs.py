@@ -32,6 +32,7 @@ from pitwall.plans import (
     stints,
     strengths,
     titles,
+    withdrawals,
 )
 from pitwall.plans import source_files as source_files_plan
 from pitwall.plans.drops import Drops
@@ -625,6 +626,17 @@ def presentation_refresh(
     return pipeline.refresh_one_drop(spark, d, lake or new_lake(spark), day, data_source)
 
 
+def withdraw_drops(
+    spark: SparkSession, landing: str, file_dates: Sequence[str] | None = None, data_source: str = "",
+    months: Sequence[str] = ("2024-05", "2024-09", "2024-12"), lake: Lake | None = None,
+) -> DataFrame:
+    """Take drops back out of every stored table, by default all drops of ``months``; returns what changed per table."""
+    d = _drops(spark, landing)
+    if file_dates is None:
+        file_dates = [day for day in pipeline.drop_inventory(d) if day and day[:7] in months]
+    return withdrawals.withdraw_drops(spark, d, lake or new_lake(spark), new_lake(spark), file_dates, data_source)
+
+
 # ---------------------------------------------------------------------------
 # Stored tables and views in the catalog
 
