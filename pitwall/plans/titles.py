@@ -50,6 +50,37 @@ def championship_tables(results: DataFrame, sprints: DataFrame, races: DataFrame
     )
 
 
+def _leaders(totals: DataFrame, stages: DataFrame, title: list[str]) -> DataFrame:
+    """The entrant with the highest ``total`` after each race, and the ``next`` best total.
+
+    ``totals`` hold from race ``nth`` to race ``until``.  Such a span is cut into
+    blocks of 1, 2, 4, ... races that start at multiples of their length, a few
+    however long it is.  The best two of a block stand for all that it holds
+    when a race looks up the blocks around it.
+    """
+    levels = "explode(sequence(0, length(bin({})) - 1))"
+    size = F.expr("shiftleft(1L, level)")
+    blocks = (
+        totals.withColumn("level", F.expr(levels.format("until - nth + 1")))
+        .withColumns({"first": F.ceil(F.col("nth") / size), "end": F.floor((F.col("until") + 1) / size)})
+        .where("first < end")
+        # What two neighbours cover together is left to the next level.
+        .withColumn("block", F.explode(F.array(F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("end") % 2 == 1, F.col("end") - 1))))
+        .where("block IS NOT NULL")
+        .select(*title, "level", "block", "entrant", "total")
+    )
+    order = [F.desc("total"), F.asc("entrant")]
+    best = blocks.withColumn("place", F.row_number().over(Window.partitionBy(*title, "level", "block").orderBy(*order))).where("place <= 2")
+    around = stages.withColumn("level", F.expr(levels.format("races"))).select(*title, "nth", "level", F.floor(F.col("nth") / size).alias("block"))
+    after = Window.partitionBy(*title, "nth").orderBy(*order)
+    return (
+        around.join(best.drop("place"), [*title, "level", "block"])
+        .withColumns({"place": F.row_number().over(after), "next": F.lead("total").over(after)})
+        .where("place = 1")
+        .select(*title, "nth", "entrant", "total", "next")
+    )
+
+
 def title_decided(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season and title, the race after which nobody could catch the leader any more.
 
@@ -61,43 +92,32 @@ def title_decided(results: DataFrame, races: DataFrame) -> DataFrame:
     rows = _of_known_seasons(results, races).select(
         "race_year", "race_id", "round", "driver_id", "constructor_id", F.coalesce(F.col("points").cast("double"), F.lit(0.0)).alias("points")
     )
-    calendar = (
-        rows.select("race_year", "race_id", "round")
-        .distinct()
-        .withColumn("nth", F.row_number().over(Window.partitionBy("race_year").orderBy(F.asc_nulls_last("round"), "race_id")))
-        .withColumn("races", F.count(F.lit(1)).over(Window.partitionBy("race_year")))
-    )
     title = ["race_year", "title"]
+    calendar = Window.partitionBy(*title).orderBy(F.asc_nulls_last("round"), "race_id")
     scored = (
         _entrants(rows, "title", "entrant")
-        .groupBy(*title, "race_id", "entrant")
+        .groupBy(*title, "round", "race_id", "entrant")
         .agg(F.sum("points").alias("points"))
-        .join(calendar.drop("round"), ["race_year", "race_id"])
+        .withColumn("nth", F.dense_rank().over(calendar))
+        .withColumn("races", F.max("nth").over(Window.partitionBy(*title)).cast("bigint"))
     )
-    later = Window.partitionBy(*title).orderBy("nth").rowsBetween(1, Window.unboundedFollowing)
+    # Backwards, so that each sum goes on from the one before it.
+    later = Window.partitionBy(*title).orderBy(F.desc("nth")).rowsBetween(Window.unboundedPreceding, -1)
     stages = (
         scored.groupBy(*title, "races", "nth", "race_id")
         .agg(F.max(F.when(F.col("entrant").isNotNull(), F.col("points"))).alias("most"))
         .withColumn("open", F.coalesce(F.sum("most").over(later), F.lit(0.0)))
     )
-    known = scored.where("entrant IS NOT NULL")
-    starts = known.groupBy(*title, "entrant", "races").agg(F.lit(1).alias("nth"), F.lit(0.0).alias("points"))
     raced = Window.partitionBy(*title, "entrant").orderBy("nth")
+    since = F.struct("nth", F.coalesce(F.lead("nth").over(raced) - 1, F.col("races")).alias("until"), F.sum("points").over(raced).alias("total"))
+    # Nothing scored yet, up to the entrant's first race.
+    ahead = F.struct(F.lit(1).alias("nth"), (F.col("nth") - 1).cast("bigint").alias("until"), F.lit(0.0).alias("total"))
     totals = (
-        known.select(*starts.columns)
-        .unionByName(starts)
-        .groupBy(*title, "entrant", "races", "nth")
-        .agg(F.sum("points").alias("points"))
-        .withColumn("total", F.sum("points").over(raced))
-        .withColumn("until", F.coalesce(F.lead("nth").over(raced) - 1, F.col("races")).cast("int"))
-        .select(*title, "entrant", "total", F.explode(F.sequence("nth", "until")).alias("nth"))
-    )
-    best = Window.partitionBy(*title, "nth").orderBy(F.desc("total"), "entrant")
-    leaders = (
-        totals.withColumns({"place": F.row_number().over(best), "next": F.lead("total").over(best)})
-        .where("place = 1")
-        .select(*title, "nth", "entrant", "total", "next")
+        scored.where("entrant IS NOT NULL")
+        .withColumns({"since": since, "ahead": F.when(F.lag("nth").over(raced).isNull() & (F.col("nth") > 1), ahead)})
+        .select(*title, "entrant", F.inline(F.array_compact(F.array("since", "ahead"))))
     )
+    leaders = _leaders(totals, stages.select(*title, "nth", "races"), title)
     safe = F.col("entrant").isNotNull() & (F.col("next").isNull() | (F.col("total") - F.col("next") > F.col("open")))
     decision = F.struct(
         "nth",

@@ -26,6 +26,26 @@ def test_title_is_decided_when_the_open_points_no_longer_suffice(spark):
     }
 
 
+def test_long_seasons_are_not_spread_over_every_race(spark):
+    """Each of many drivers starts once in a long season; only the first scores in every race."""
+    n = 3000
+    races = spark.range(1, n + 1).selectExpr("id AS race_id", "2000 AS race_year", "CAST(id AS int) AS round")
+    champion = spark.range(1, n + 1).selectExpr("id AS race_id", "0L AS driver_id", "7L AS constructor_id", "1 AS position", "2F AS points")
+    others = spark.range(1, n + 1).selectExpr("id AS race_id", "id AS driver_id", "8L AS constructor_id", "2 AS position", "1F AS points")
+    decided = titles.title_decided(champion.unionByName(others), races)
+    spans = titles._leaders(
+        spark.range(n).selectExpr("2000 AS race_year", "'driver' AS title", "id AS entrant", "CAST(id AS double) AS total", "1 AS nth", f"{n}L AS until"),
+        spark.range(1, n + 1).selectExpr("2000 AS race_year", "'driver' AS title", "CAST(id AS int) AS nth", f"{n}L AS races"),
+        ["race_year", "title"],
+    )
+    assert {tuple(r)[3:] for r in spans.collect()} == {(n - 1, n - 1.0, n - 2.0)}
+    # 2 points a race against 1 in all, with 2 open a race: ahead by more than the rest from race 1501 on.
+    # The teams are 1 point a race apart: 2001 ahead with 1998 open.
+    assert {tuple(r) for r in decided.collect()} == {
+        (2000, "driver", n, 0, 1501, 1499, 3001.0), (2000, "constructor", n, 7, 2001, 999, 2001.0),
+    }
+
+
 def test_places_change_with_the_scale(spark):
     races = spark.createDataFrame([(1, 2000, 1), (2, 2000, 2), (3, 2000, 3), (4, 2001, 1)], RACES)
     rows = [(1, 1, 0, 1, 10.0), (1, 2, 0, 2, 6.0), (2, 2, 0, 2, 6.0), (2, 3, 0, 1, 10.0), (3, 2, 0, None, None), (4, 1, 0, 2, 0.0), (4, 4, 0, 1, 1.0)]
