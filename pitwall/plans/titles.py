@@ -139,7 +139,7 @@ def points_scale_effect(results: DataFrame, races: DataFrame) -> DataFrame:
 
     A season's scale gives a position the points that it most often earned
     there.  Drivers' positions are counted before they meet the scales, and
-    there is one scale a season.
+    there is one scale a season, so all scales together are small.
     """
     rows = _of_known_seasons(results, races).select("race_year", "driver_id", "position", F.coalesce(F.col("points").cast("double"), F.lit(0.0)).alias("points"))
     scales = (
@@ -149,16 +149,29 @@ def points_scale_effect(results: DataFrame, races: DataFrame) -> DataFrame:
         .groupBy(F.col("race_year").alias("scale"), "position")
         .agg(F.max_by("points", F.struct("n", "points")).alias("worth"))
     )
-    # Position 0 earns nothing under any scale.  Every driver has it once, so none is missing where no position counts.
-    nothing = rows.select(F.col("race_year").alias("scale"), F.lit(0).alias("position"), F.lit(0.0).alias("worth")).distinct()
-    finishes = rows.where("driver_id IS NOT NULL").groupBy("race_year", "driver_id", F.coalesce("position", F.lit(0)).alias("position")).agg(F.count(F.lit(1)).alias("n"))
-    always = finishes.select("race_year", "driver_id", F.lit(0).alias("position"), F.lit(0).cast("bigint").alias("n")).distinct()
+    # One row a season, also for a season in which no position counts.
+    worths = (
+        rows.select(F.col("race_year").alias("scale")).distinct()
+        .join(scales, "scale", "left")
+        .groupBy("scale")
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "worth")))).alias("worths"))
+    )
+    finishes = (
+        rows.where("driver_id IS NOT NULL")
+        .groupBy("race_year", "driver_id", "position")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("race_year", "driver_id")
+        .agg(F.collect_list(F.struct(F.coalesce("position", F.lit(-1)).alias("position"), "n")).alias("finishes"))
+    )
+
+    def earned(total, finish):
+        return total + finish["n"] * F.coalesce(F.element_at("worths", finish["position"]), F.lit(0.0))
+
     place = F.rank().over(Window.partitionBy("race_year", "scale").orderBy(F.desc("total")))
     return (
-        finishes.unionByName(always)
-        .join(scales.unionByName(nothing), "position")
-        .groupBy("race_year", "driver_id", "scale")
-        .agg(F.sum(F.col("n") * F.col("worth")).alias("total"))
+        # A driver's season meets the scales as one row: joined by position, all drivers would meet in a few tasks.
+        finishes.crossJoin(F.broadcast(worths))
+        .select("race_year", "driver_id", "scale", F.aggregate("finishes", F.lit(0.0), earned).alias("total"))
         .withColumn("place", place)
         .groupBy("race_year", "driver_id")
         .agg(

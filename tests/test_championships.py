@@ -53,6 +53,19 @@ def test_places_change_with_the_scale(spark):
     assert {tuple(r) for r in got.collect()} == {(2000, 1, 2, 1, 2), (2000, 2, 1, 1, 3), (2000, 3, 2, 1, 2), (2001, 1, 2, 2, 2), (2001, 4, 1, 1, 1)}
 
 
+def test_points_scales_do_not_gather_drivers_by_position(spark):
+    races = spark.createDataFrame([(1, 2000, 1)], RACES)
+    results = spark.createDataFrame([(1, 1, 7, 1, 10.0)], RESULTS)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    threshold = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = titles.points_scale_effect(results, races)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, threshold)
+    assert "hashpartitioning(race_year" in plan and "hashpartitioning(position" not in plan
+
+
 def test_sprints_drop_by_drop_equal_one_load(spark, scratch):
     columns = [c.split()[0] for c in sprints.LANDED_SCHEMA.split(", ")]
 
