@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,10 +154,15 @@ def train(
     chosen = labelled_sample(docs, labels, "quality", id_col, text_col, sample)
     rows = chosen.mapInArrow(featurize, "features binary, label int").toArrow()
     # In an order of their own, so that reruns fit the same model.
-    rows = rows.sort_by([("features", "ascending"), ("label", "ascending")])
-    order = np.random.default_rng(5).permutation(len(rows))
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, 2 * _BUCKETS)
-    return fit_ngram_model(features[order], rows["label"].to_numpy().astype(np.float64)[order])
+    order = pc.sort_indices(rows, sort_keys=[("features", "ascending"), ("label", "ascending")]).to_numpy()
+    order = order[np.random.default_rng(5).permutation(len(rows))]
+    # Filled row by row and the table let go, so that no third copy of the features is held at once.
+    features = np.empty((len(rows), 2 * _BUCKETS), np.float32)
+    for place, row in enumerate(order.tolist()):
+        features[place] = np.frombuffer(rows["features"][row].as_buffer(), np.float32)
+    answers = rows["label"].to_numpy().astype(np.float64)[order]
+    del rows
+    return fit_ngram_model(features, answers)
 
 
 def judge(

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -25,6 +26,7 @@ from pitwall.llm import (
     repeats,
     token_counts,
 )
+from pitwall.llm.labelled import held_out
 from pitwall.llm.store import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -332,6 +334,17 @@ def test_classifier_tells_held_out_documents_apart(spark, docs, empty):
     assert quality_model.classify(empty, labels).count() == 0
 
 
+def test_training_holds_the_features_at_most_three_times(spark):
+    texts = spark.createDataFrame([(i, prose(i, 60)) for i in range(600)], "doc_id bigint, text string")
+    labels = texts.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    tracemalloc.start()
+    quality_rules.train(texts, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    used = texts.where(~held_out("doc_id")).count()
+    assert peak < 2.5 * used * 4096 * 4
+
+
 def test_quality_rules_figures_and_verdicts(spark, docs, empty):
     train, labels = labelled(spark)
     model = quality_rules.train(train, labels)
