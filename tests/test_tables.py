@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from pitwall.operators import tables
+from pitwall.plans import ingest
+from pitwall.sources.datasets import RACE_BLOCKS
 
 
 def _files(path):
@@ -83,3 +85,23 @@ def test_create_new_fails_when_table_exists(spark, tmp_path):
     except Exception:
         raised = True
     assert raised and spark.read.parquet(path).count() == 1
+
+
+def test_fact_tables_keep_few_folders_however_many_races(spark):
+    blocks = spark.range(0, 3_000_000, 50).select(ingest.race_block(F.col("id")).alias("block")).distinct()
+    assert blocks.count() == RACE_BLOCKS
+
+
+def test_upsert_of_rows_already_stored_leaves_files_alone(spark, tmp_path):
+    path = str(tmp_path / "t")
+    _table(spark, path)
+    before = _files(path)
+    same = spark.createDataFrame([(3, 0, 3.0), (4, 1, 4.0)], "k BIGINT, block BIGINT, v DOUBLE")
+    assert tables.upsert_partitioned(spark, path, same, ["k"], "block", clocks=["v"]) == 2
+    assert _files(path) == before
+    new = spark.createDataFrame([(3, 0, 3.0), (None, 1, 4.0)], "k BIGINT, block BIGINT, v DOUBLE")
+    tables.upsert_partitioned(spark, path, new, ["k"], "block", clocks=["v"])
+    after = _files(path)
+    # A row without a key matches none, so it is new.
+    assert {f for f in before if f not in after} == {f for f in before if "block=1" in f}
+    assert spark.read.parquet(path).count() == 31
