@@ -12,6 +12,7 @@ from pitwall import jobs
 from pitwall.operators import tables
 from pitwall.plans import quality, reports
 from pitwall.plans.drops import Drops
+from pitwall.streaming import drops as streams
 
 
 def plan(df) -> str:
@@ -97,3 +98,11 @@ def test_seasons_are_picked_before_deduplication(spark, data_dir):
     wanted = everything.join(races, "race_id", "left_semi")
     assert 0 < picked.count() == wanted.count() < everything.count()
     assert picked.exceptAll(wanted.select(picked.columns)).isEmpty()
+
+
+def test_stops_are_compared_without_broadcasting_them(spark):
+    stops = spark.createDataFrame([(0, 1, 2, 3), (0, 1, 2, None), (0, 1, 4, 1)], "race_block bigint, race_id bigint, driver_id bigint, stop int")
+    raised = stops.where("stop IS NULL OR driver_id = 4")
+    new = streams._same_stops(stops, raised, "left_anti")
+    assert [tuple(r) for r in new.collect()] == [(0, 1, 2, 3)]
+    assert "Broadcast" not in plan(new) and "SortMergeJoin" in plan(new)
