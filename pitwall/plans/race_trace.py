@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.plans.stints import laps_and_stops
+from pitwall.operators.dedupe import latest_per_key
 
 #: The rival has to stop within so many laps for the two stops to belong together.
 ANSWER_LAPS = 5
@@ -39,26 +39,38 @@ def race_gaps(laps: DataFrame) -> DataFrame:
 def undercut_success(raw_laps: DataFrame, raw_stops: DataFrame, races: DataFrame) -> DataFrame:
     """Per circuit: stops made before the rival just ahead, and how many gained the place once both had stopped.
 
-    Takes laps and stops of all drops.  Every lap carries the driver's next
-    stop and the few positions after it, so the two cars meet on the lap
-    before the stop and all is found within one shuffle by race.
+    Takes laps and stops of all drops.  Each lap gets the driver's next stop
+    and the positions after it; the two cars then meet on the lap before the
+    stop.  One shuffle by race and one sort serve all laps, and only the few
+    shortly before a stop are sorted again to find the rival.
     """
+    latest_stops = latest_per_key(raw_stops, ["raceId", "driverId", "stop"])
+    events = (
+        raw_laps.select("raceId", "driverId", "lap", F.lit(False).alias("stop"), "position", "file_date")
+        .unionByName(latest_stops.select("raceId", "driverId", "lap", F.lit(True).alias("stop"), F.lit(None).cast("int").alias("position"), "file_date"))
+        .where("lap IS NOT NULL")
+        .repartition("raceId")
+    )
     ahead = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    events = laps_and_stops(raw_laps, raw_stops).where("lap IS NOT NULL")
     place = F.struct("lap", "position")
-    driven = events.withColumns(
-        {
-            "stops_on": F.min(F.when(F.col("stop"), F.col("lap"))).over(ahead.rangeBetween(1, Window.unboundedFollowing)),
-            # The driver stops a lap from now, the rival up to five laps later, and the lap after that counts.
-            "later": F.collect_list(F.when(F.col("position").isNotNull(), place)).over(ahead.rangeBetween(1, ANSWER_LAPS + 2)),
-        }
-    ).where(~F.col("stop") & F.col("position").isNotNull())
+    driven = (
+        # With the lap before the kind of event, rows stay in the order in which the laps ahead are looked up.
+        latest_per_key(events, ["raceId", "driverId", "lap", "stop"])
+        .withColumns(
+            {
+                # The driver stops a lap from now, the rival up to five laps later, and the lap after that counts.
+                "stops_on": F.min(F.when(F.col("stop"), F.col("lap"))).over(ahead.rangeBetween(1, ANSWER_LAPS + 1)),
+                "later": F.collect_list(F.when(F.col("position").isNotNull(), place)).over(ahead.rangeBetween(3, ANSWER_LAPS + 2)),
+            }
+        )
+        .where(~F.col("stop") & F.col("position").isNotNull() & F.col("stops_on").isNotNull())
+    )
     just_ahead = Window.partitionBy("raceId", "lap").orderBy("position").rangeBetween(-1, -1)
     duels = (
         driven.withColumn("rivals", F.collect_list(F.struct("stops_on", "later")).over(just_ahead))
         .where(F.col("stops_on") == F.col("lap") + 1)
         .select("raceId", "stops_on", "later", F.explode("rivals").alias("rival"))
-        .where((F.col("rival.stops_on") > F.col("stops_on")) & (F.col("rival.stops_on") <= F.col("stops_on") + ANSWER_LAPS))
+        .where(F.col("rival.stops_on") > F.col("stops_on"))
     )
 
     def after(places: str):

@@ -40,6 +40,13 @@ def test_lap_stats_shuffle_once_on_the_race(spark, landing):
     assert "hashpartitioning(raceId" in p
 
 
+def test_stops_ahead_are_found_without_sorting_the_laps_again(spark, landing):
+    p = plan(jobs.undercut_success(spark, landing))
+    sorts = [re.sub(r"#\d+L?", "", x) for x in re.findall(r"\) Sort\n.*\nArguments: \[(.*?)\]", p)]
+    assert not any(x == "raceId ASC NULLS FIRST, driverId ASC NULLS FIRST, lap ASC NULLS FIRST" for x in sorts)
+    assert sum("driverId" in x and "lap" in x for x in sorts) == 1
+
+
 @pytest.mark.parametrize("name", [
     "driver_standings", "calculated_race_results", "driver_leaderboard", "lap_position_changes",
     "qualifying_gaps", "teammate_head_to_head", "validate_fact_rows", "history_summary",
