@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.operators import tables
 from pitwall.plans import ingest
-from pitwall.sources.datasets import RACE_BLOCKS
+from pitwall.sources.datasets import RACE_BLOCKS, dataset
 
 
 def _files(path):
@@ -105,3 +106,17 @@ def test_upsert_of_rows_already_stored_leaves_files_alone(spark, tmp_path):
     # A row without a key matches none, so it is new.
     assert {f for f in before if f not in after} == {f for f in before if "block=1" in f}
     assert spark.read.parquet(path).count() == 31
+
+
+def test_backfilled_facts_are_written_in_the_order_they_were_deduplicated(spark, tmp_path):
+    schema = StructType.fromDDL(dataset("lap_times").landed_schema)
+    laps = [(race, driver, 1, 1, None, 90_000 + n, f"2024-01-0{n}") for n in (1, 2) for driver in (5, 3) for race in range(40, 0, -1)]
+    raw = spark.createDataFrame(laps, schema).repartition(4)
+    path = str(tmp_path / "laps")
+    ingest.store_backfill("lap_times", raw, path)
+    stored = spark.read.parquet(path)
+    assert {(r.race_id, r.driver_id, r.milliseconds) for r in stored.collect()} == {(r, d, 90_002) for r in range(1, 41) for d in (3, 5)}
+    assert stored.count() == 80
+    for file in _files(path):
+        keys = [(r.race_id, r.driver_id) for r in spark.read.parquet(file).collect()]
+        assert keys == sorted(keys)
