@@ -40,6 +40,12 @@ def test_lap_stats_shuffle_once_on_the_race(spark, landing):
     assert "hashpartitioning(raceId" in p
 
 
+def test_gaps_use_more_tasks_for_more_laps(spark, landing, monkeypatch):
+    monkeypatch.setattr(jobs, "LAPS_PER_TASK", 100)
+    laps = Drops.from_landing(spark, landing).raw("lap_times").count()
+    assert re.search(rf"hashpartitioning\(raceId#\d+L, {-(-laps // 100)}\)", plan(jobs.race_gaps(spark, landing)))
+
+
 def test_stops_ahead_are_found_without_sorting_the_laps_again(spark, landing):
     p = plan(jobs.undercut_success(spark, landing))
     sorts = [re.sub(r"#\d+L?", "", x) for x in re.findall(r"\) Sort\n.*\nArguments: \[(.*?)\]", p)]
