@@ -44,13 +44,20 @@ def withdraw_drops(
     counts = []
     for name in (*DIMENSIONS, *FACTS, *pipeline.PRESENTATION_TABLES):
         old, new = _stored(spark, lake, name), _stored(spark, staging, name)
-        before, removed, added = _difference(old, new)
-        counts.append((name, before, removed, added))
         partition = DATASETS[name].partition if name in DATASETS else pipeline.SEASON
         if partition:
-            tables.overwrite_changed(spark, new, _path(lake, name), partition, CLOCKS)
-        elif removed or added:
-            tables.overwrite(new, _path(lake, name))
+            # Rows are compared one by one only in partitions that differ.
+            changed = tables.differing(new, old, partition, CLOCKS)
+            here = tables.in_partitions(partition, [r["old"] if r["gone"] else r["new"] for r in changed])
+            before = old.count()
+            removed, added = _difference(old.where(here), new.where(here)) if changed else (0, 0)
+            tables.write_differing(spark, new, changed, _path(lake, name), partition)
+        else:
+            before = old.count()
+            removed, added = _difference(old, new)
+            if removed or added:
+                tables.overwrite(new, _path(lake, name))
+        counts.append((name, before, removed, added))
     log.write.mode("overwrite").parquet(lake.control(pipeline.RUN_LOG))
     return spark.createDataFrame(counts, "table_name STRING, rows_before BIGINT, removed BIGINT, added BIGINT")
 
@@ -65,13 +72,13 @@ def _stored(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return tables.read_table(spark, _path(lake, name), schema)
 
 
-def _difference(old: DataFrame, new: DataFrame) -> tuple[int, int, int]:
-    """Rows of ``old``, rows that only ``old`` has and rows that only ``new`` has."""
+def _difference(old: DataFrame, new: DataFrame) -> tuple[int, int]:
+    """Rows that only ``old`` has and rows that only ``new`` has."""
     compared = [c for c in old.columns if c not in CLOCKS]
     both = old.select(*compared, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
         new.select(*compared, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
     )
     copies = both.groupBy(*compared).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     more = F.col("_old") - F.col("_new")
-    total = copies.agg(F.sum("_old"), F.sum(F.greatest(more, F.lit(0))), F.sum(F.greatest(-more, F.lit(0)))).first()
+    total = copies.agg(F.sum(F.greatest(more, F.lit(0))), F.sum(F.greatest(-more, F.lit(0)))).first()
     return tuple(int(n or 0) for n in total)
