@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import clock_ms
+from pitwall.operators.huber import huber_regression
 
 PODIUM_FEATURES = [
     "start_position", "quali_position", "quali_gap_ms", "season_points_before",
@@ -111,51 +111,73 @@ def score_podium(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-LAP_FEATURES = ["lap", "has_history", "prev_ratio", "best_ratio", "first_lap"]
+LAP_FEATURES = ["lap_number", "has_history", "prev_ratio", "best_ratio", "first_lap"]
 
 
-def lap_features(laps: DataFrame, races: DataFrame, training_until: int) -> DataFrame:
-    """Timed laps with a reference time and features from the same race's earlier laps.
+def lap_features(laps: DataFrame, races: DataFrame) -> DataFrame:
+    """Timed laps with features from the same race's earlier laps, never the lap itself.
 
-    The reference is the median of the driver's previous five laps in the
-    race, or for a first lap the circuit's median lap over the training
-    seasons, or the median lap of all training seasons.  The model learns the log ratio
-    of the lap to its reference, so it carries over to circuits and eras it
-    has not seen.  Only earlier laps of the race are used, never the lap itself.
+    ``recent_ms`` is the median of the driver's previous five laps in the
+    race, to which the ratios compare the lap before and the best one so far.
+    A first lap has none of them.
     """
-    timed = laps.where(F.col("milliseconds").isNotNull()).join(
-        races.select("race_id", "race_year", "circuit_id"), "race_id"
-    )
+    timed = laps.where(F.col("milliseconds").isNotNull()).select("race_id", "driver_id", "lap", "milliseconds")
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     timed = timed.withColumns(
         {
-            "prev_ms": F.lag("milliseconds").over(w).cast("double"),
-            "recent": F.array_sort(F.collect_list("milliseconds").over(w.rowsBetween(-5, -1))),
-            "best_ms": F.min("milliseconds").over(w.rowsBetween(Window.unboundedPreceding, -1)).cast("double"),
+            **{f"before_{i}": F.lag("milliseconds", i).over(w) for i in range(1, 6)},
+            "best_ms": F.min("milliseconds").over(w.rowsBetween(Window.unboundedPreceding, -1)),
         }
-    ).withColumn("recent_ms", _array_median(F.col("recent"))).drop("recent")
-    training = timed.where(F.col("race_year") <= training_until)
+    ).withColumn("recent_ms", _median_of_five(*[F.col(f"before_{i}") for i in range(1, 6)]))
+    # The laps are still together by race here, and few columns are left to join.
+    return timed.join(races.select("race_id", "race_year", "circuit_id"), "race_id").select(
+        "race_id", "driver_id", "lap", "race_year", "circuit_id", "milliseconds", "recent_ms",
+        F.log(F.col("before_1") / F.col("recent_ms")).alias("prev_ratio"),
+        F.log(F.col("best_ms") / F.col("recent_ms")).alias("best_ratio"),
+    )
+
+
+def with_references(features: DataFrame, training_until: int) -> DataFrame:
+    """Adds each lap's reference time ``ref_ms`` and ``label``, the log ratio of the lap to it.
+
+    The reference is ``recent_ms``, or for a first lap the circuit's median
+    lap over the training seasons, or the median lap of all training seasons.
+    The model learns a ratio, so it carries over to circuits and eras it has
+    not seen.  Ratios that a first lap lacks are 0: ``has_history`` tells such
+    laps apart and has a coefficient of its own, so that any other value would
+    give the same predictions.  ``features`` is read several times and should be stored.
+    """
+    training = features.where(F.col("race_year") <= training_until)
     by_circuit = training.groupBy("circuit_id").agg(
         F.percentile_approx("milliseconds", 0.5, 1000).cast("double").alias("circuit_ms")
-    )
+    ).checkpoint()
     # One number, the model's fallback for a first lap at a circuit with no history.
     overall = training.agg(F.percentile_approx("milliseconds", 0.5, 1000)).first()[0]
-    out = timed.join(by_circuit, "circuit_id", "left")
+    lap = F.coalesce("lap", F.lit(0))
     ref = F.coalesce("recent_ms", "circuit_ms", F.lit(float(overall or 0.0)))
-    return out.withColumns(
+    # One row per circuit goes to every task, so the laps stay where they are.
+    return features.join(F.broadcast(by_circuit), "circuit_id", "left").withColumns(
         {
             "ref_ms": ref,
             "has_history": F.col("recent_ms").isNotNull().cast("double"),
-            "first_lap": (F.col("lap") <= 1).cast("double"),
-            "prev_ratio": F.log(F.col("prev_ms") / ref),
-            "best_ratio": F.log(F.col("best_ms") / ref),
-            "label": F.log(F.col("milliseconds").cast("double") / ref),
-            "lap": F.col("lap").cast("double"),
+            "lap_number": lap.cast("double"),
+            "first_lap": (lap <= 1).cast("double"),
+            "prev_ratio": F.coalesce("prev_ratio", F.lit(0.0)),
+            "best_ratio": F.coalesce("best_ratio", F.lit(0.0)),
+            "label": F.log(F.col("milliseconds") / ref),
         }
     )
 
 
-def _array_median(values) -> "F.Column":
+def _median_of_five(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
+    """Median of five columns; if the last is null, of those that are not (null if all are)."""
+    # Neither the least nor the greatest of four can be the median of five.
+    low, high = F.greatest(F.least(a, b), F.least(c, d)), F.least(F.greatest(a, b), F.greatest(c, d))
+    middle = F.greatest(F.least(low, high), F.least(F.greatest(low, high), e))
+    return F.when(e.isNotNull(), middle.cast("double")).otherwise(_array_median(F.array_sort(F.array_compact(F.array(a, b, c, d)))))
+
+
+def _array_median(values: Column) -> Column:
     """Median of a sorted array column (mean of the two middle values for an even size)."""
     n = F.size(values)
     mid = F.floor((n + 1) / 2).cast("int")
@@ -168,17 +190,6 @@ def _array_median(values) -> "F.Column":
     )
 
 
-def lap_pipeline() -> Pipeline:
-    imputed = [f"{c}_i" for c in LAP_FEATURES]
-    return Pipeline(
-        stages=[
-            Imputer(inputCols=LAP_FEATURES, outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=imputed, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=50),
-        ]
-    )
-
-
 def predict_laps(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``predicted_ms`` = reference time × the learned ratio (reference missing: no lap time known)."""
     scored = model.transform(features.where(F.col("ref_ms").isNotNull()))
@@ -186,7 +197,10 @@ def predict_laps(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def fit_laps(features: DataFrame, training_until: int, model_path: str) -> PipelineModel:
+    """Huber regression of the log ratio on all training laps; the stored model adds ``prediction``."""
     rows = features.where((F.col("race_year") <= training_until) & F.col("label").isNotNull())
-    model = lap_pipeline().fit(rows)
+    intercept, *weights = huber_regression(rows, LAP_FEATURES, "label")
+    formula = " + ".join([f"{intercept!r}D", *[f"{w!r}D * {c}" for w, c in zip(weights, LAP_FEATURES, strict=True)]])
+    model = PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
     model.write().overwrite().save(model_path)
     return model
